@@ -1,0 +1,68 @@
+"""Bounded-memory heavy hitters of skill tokens (Misra-Gries summaries).
+
+Each partition folds its token stream, one Arrow batch at a time, into a
+Misra-Gries summary of at most ``counters`` entries: after adding a batch's
+counts, the ``counters+1``-th largest count is subtracted from all and
+non-positive entries are dropped. A summary under-counts every token by at
+most T_p/(counters+1), where T_p is the partition's token total. Summaries are
+mergeable: summing them over partitions (one small shuffle of at most
+``counters`` rows per partition) under-counts by at most T/(counters+1).
+
+With ``counters >= 2000`` every estimate is within 0.0005*T of the true count,
+and any token whose count exceeds the tenth largest by more than 0.001*T is
+guaranteed a place in the top ten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelens.functions.text import PUNCT_SPLIT
+from hirelens.operators.ranking import TOP, top_n
+from hirelens.operators.skills import explode_skills
+
+
+def _reduce(summary: pd.Series, counters: int) -> pd.Series:
+    if len(summary) <= counters:
+        return summary
+    cut = summary.nlargest(counters + 1).iloc[-1]
+    summary = summary - cut
+    return summary[summary > 0]
+
+
+def _summarise(counters: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch["skill"].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            summary = _reduce(summary, counters)
+        yield pd.DataFrame({"skill": summary.index.astype(object), "n": summary.values.astype("int64")})
+
+    return fold
+
+
+def heavy_hitters(tokens: DataFrame, column: str = "skill", counters: int = 2000) -> DataFrame:
+    """Estimated counts ``(column, n)`` of the frequent values of ``column``.
+
+    Estimates never exceed true counts and fall short by at most
+    T/(counters+1). Values outside every partition summary are absent.
+    """
+    if counters < 1:
+        raise ValueError("counters must be positive")
+    summaries = tokens.select(F.col(column).alias("skill")).mapInPandas(
+        _summarise(counters), "skill string, n long"
+    )
+    return summaries.groupBy(F.col("skill").alias(column)).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def approx_top_skills(
+    postings: DataFrame, n: int = TOP, counters: int = 2000, split_pattern: str = PUNCT_SPLIT
+) -> DataFrame:
+    """The ``n`` most required skill tokens with Misra-Gries estimated counts."""
+    tokens = explode_skills(postings, split_pattern, key=None)
+    return top_n(heavy_hitters(tokens, "skill", counters), "skill", n)
