@@ -32,5 +32,5 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "position", start
     ) - F.col("_rows")
     offsets = sizes.select("_part", before.alias("_before"))
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    number = F.col("_before") + F.bitwise_and(F.col("_mid"), F.lit(_LOW_BITS)) + F.lit(start)
+    number = F.col("_before") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)
     return numbered.withColumn(out, number).drop("_mid", "_part", "_before")

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Durable intermediate tables (lineage cuts, stream checkpoints) are written
     under it, so they survive the loss of any executor. The setting is read
-    from the session; an unset value is an error, because a machine-local
-    folder would not be visible to the other executors of a cluster.
+    from the session. When it is unset on a cluster this is an error, because
+    a machine-local folder is not visible to the other executors. In local
+    mode all executor threads share one disk, so a fresh folder is taken.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="hirelens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -35,8 +46,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where a plan must see the same rows twice (for example ids made by
     ``monotonically_increasing_id`` after a sort): the checkpoint pins them.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
