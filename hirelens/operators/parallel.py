@@ -1,0 +1,23 @@
+"""Spread a narrow input before CPU-heavy per-row work.
+
+A table stored as a few large row groups scans as a few tasks. Tokenizing
+long text in those tasks would leave most cores idle, so such an input is
+redistributed round-robin over the default parallelism first. The check
+reads only the planned partition count (file metadata); it never runs a job,
+and an input that already has enough partitions (every large table) is
+returned unchanged, so at scale this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least the default parallelism in partitions."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

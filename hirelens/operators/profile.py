@@ -29,10 +29,17 @@ def count_distinct_with_null(column: str) -> Column:
     return (F.count_distinct(F.col(column)) + has_null).cast("bigint")
 
 
-def approx_distinct_with_null(column: str, rsd: float) -> Column:
-    """HyperLogLog++ estimate of distinct values, null counting as one value."""
+def approx_distinct_with_null(column: str, lg_k: int = 14) -> Column:
+    """HyperLogLog sketch estimate of distinct values, null counting as one value.
+
+    The sketch has 2**lg_k registers (relative standard error about
+    1.04/sqrt(2**lg_k), 0.8% at the default); sketches merge across
+    partitions, so memory per task is fixed whatever the table size.
+    """
     has_null = F.coalesce(F.max(F.col(column).isNull().cast("long")), F.lit(0))
-    return (F.approx_count_distinct(F.col(column), rsd) + has_null).cast("bigint")
+    return (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0)) + has_null).cast(
+        "bigint"
+    )
 
 
 def _field_and_skill_counts(postings: DataFrame, distinct, split_pattern: str) -> DataFrame:
@@ -54,15 +61,11 @@ def distinct_counts(postings: DataFrame, split_pattern: str = PUNCT_SPLIT) -> Da
     )
 
 
-def approx_distinct_counts(postings: DataFrame, rsd: float = 0.01, split_pattern: str = PUNCT_SPLIT) -> DataFrame:
-    """One row: HyperLogLog++ estimates of the four distinct counts.
-
-    Memory per aggregate is fixed by ``rsd`` (about 1% relative standard
-    error by default), whatever the table size.
-    """
+def approx_distinct_counts(postings: DataFrame, lg_k: int = 14, split_pattern: str = PUNCT_SPLIT) -> DataFrame:
+    """One row: HyperLogLog estimates of the four distinct counts, fixed memory."""
 
     def estimate(column: str) -> Column:
-        return approx_distinct_with_null(column, rsd)
+        return approx_distinct_with_null(column, lg_k)
 
     return _field_and_skill_counts(postings, estimate, split_pattern).select(
         "companies", "titles", "locations", "skills"

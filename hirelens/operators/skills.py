@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import PUNCT_SPLIT, is_kept_token, skill_token_pieces, skill_tokens
+from hirelens.operators.parallel import spread
 from hirelens.schema import ROW_KEY
 
 
 def tokenize_skills(postings: DataFrame, split_pattern: str = PUNCT_SPLIT) -> DataFrame:
     """``(posting_id, tokens)``: each posting's tokens in text order, repeats kept."""
-    return postings.select(ROW_KEY, skill_tokens("skills", split_pattern).alias("tokens"))
+    return spread(postings.select(ROW_KEY, "skills")).select(
+        ROW_KEY, skill_tokens("skills", split_pattern).alias("tokens")
+    )
 
 
 def explode_skills(
@@ -23,5 +26,6 @@ def explode_skills(
     keeps it inside generated code (array lambdas are interpreted).
     """
     cols = [key] if key else []
-    pieces = postings.select(*cols, F.explode(skill_token_pieces("skills", split_pattern)).alias("skill"))
+    narrow = spread(postings.select(*cols, "skills"))
+    pieces = narrow.select(*cols, F.explode(skill_token_pieces("skills", split_pattern)).alias("skill"))
     return pieces.where(is_kept_token("skill"))
