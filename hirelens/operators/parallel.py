@@ -2,20 +2,35 @@
 
 A table stored as a few large row groups scans as a few tasks. Tokenizing
 long text in those tasks would leave most cores idle, so such an input is
-redistributed round-robin over the default parallelism first. The check
-reads only the planned partition count (file metadata); it never runs a job,
-and an input that already has enough partitions (every large table) is
-returned unchanged, so at scale this adds no shuffle.
+redistributed round-robin over the default parallelism first. Only inputs
+without any shuffle are considered (the output of a shuffle already has the
+shuffle's parallelism), and for them the check reads only the planned number
+of scan partitions from file metadata; it never runs a job. An input that
+already has enough partitions (every large table) is returned unchanged, so
+at scale this adds no shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+# Logical operators whose output comes from a shuffle or needs one.
+_SHUFFLING = re.compile(
+    r"^[\s:+\-|]*(Aggregate|Join|Window|Repartition|RepartitionByExpression|Sort|Deduplicate|Distinct|Expand)\b",
+    re.MULTILINE,
+)
+
+
+def _shuffle_free(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return _SHUFFLING.search(plan) is None
+
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` with at least the default parallelism in partitions."""
-    if df.isStreaming:
+    if df.isStreaming or not _shuffle_free(df):
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

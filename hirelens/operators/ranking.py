@@ -97,14 +97,13 @@ def with_other(counts: DataFrame, key: str, n: int = TOP, other: str = "groups")
     return top.withColumn("is_other", F.lit(False)).unionByName(other_row)
 
 
-def with_share(ranked: DataFrame, denominator: str = "sum") -> DataFrame:
+def with_share(ranked: DataFrame) -> DataFrame:
     """Add ``share``: each row's n over the sum of n of the (few) ranked rows.
 
-    ``denominator="sum"`` divides by the sum of ``n`` over the given rows (what
-    a pie chart draws). Null when that sum is 0.
+    This is what a pie chart draws. With ``with_other(..., other="rows")`` the
+    sum is the number of postings, so shares are true shares of postings.
+    Null when the sum is 0. The window spans at most ``n + 1`` rows.
     """
-    if denominator != "sum":
-        raise ValueError("denominator must be 'sum'")
     total = F.sum("n").over(Window.partitionBy())
     return ranked.withColumn("share", F.try_divide(F.col("n").cast("double"), total.cast("double")))
 

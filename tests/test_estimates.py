@@ -35,7 +35,7 @@ def test_heavy_hitters_bound_on_skewed_tokens(spark):
     assert "hot" in est
 
 
-def test_approx_top_skills_contract_bounds(spark, data_root):
+def test_approx_top_skills_error_bounds(spark, data_root):
     postings = read_postings(spark, str(data_root / "sf0.01"))
     exact = {r.skill: r.n for r in ranking.skill_counts(postings).collect()}
     total = sum(exact.values())
