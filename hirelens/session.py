@@ -47,4 +47,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` after a sort): the checkpoint pins them.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs its own job over the input; keeping the input
+    # cached meanwhile spares computing it twice.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
