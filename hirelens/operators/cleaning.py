@@ -8,7 +8,9 @@ copies holding a large share of all rows collapses to one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.schema import FIELDS, ROW_KEY
@@ -23,9 +25,18 @@ def drop_duplicates(postings: DataFrame, fields: list[str] = FIELDS) -> DataFram
     )
 
 
+def all_present(fields: list[str] = FIELDS) -> Column:
+    """True when none of ``fields`` is null."""
+    return reduce(lambda acc, f: acc & F.col(f).isNotNull(), fields[1:], F.col(fields[0]).isNotNull())
+
+
 def drop_incomplete(postings: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
-    """Keep rows with no null among ``fields``; blanks and the text 'null' are values."""
-    return postings.na.drop(how="any", subset=fields)
+    """Keep rows with no null among ``fields``; blanks and the text 'null' are values.
+
+    Written as IS NOT NULL predicates (not ``na.drop``), so they reach the
+    Parquet reader as pushed filters.
+    """
+    return postings.where(all_present(fields))
 
 
 def clean_postings(postings: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
@@ -54,9 +65,7 @@ def cleaning_report(postings: DataFrame, fields: list[str] = FIELDS) -> DataFram
     raw: all rows; deduplicated: distinct tuples; complete: rows without a
     null field (repeats kept); clean: distinct complete tuples.
     """
-    complete = F.lit(True)
-    for f in fields:
-        complete = complete & F.col(f).isNotNull()
+    complete = all_present(fields)
     groups = postings.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
     totals = groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw"),
