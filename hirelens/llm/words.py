@@ -45,12 +45,18 @@ class Words(NamedTuple):
         return [w.decode() for w in span.tobytes().split()]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find and hash the words of ``texts`` (binary UTF-8; null has none)."""
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds of each text in them; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
-    bounds = offsets - offsets[0] if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Find and hash the words of ``texts`` (binary UTF-8; null has none)."""
+    raw, bounds = bytes_of(texts)
     folded = _FOLD[raw]
     inside = np.zeros(len(raw) + 1, bool)
     inside[:-1] = folded != SPACE
