@@ -19,6 +19,7 @@ import os
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -40,8 +41,10 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in a file
-WORDS_KEPT = 500_000  # encoded words that a task remembers at once
+WORDS_KEPT = 800_000  # encoded words that a Python process remembers at once
+CHUNK = 16 << 20  # bytes of text encoded together
 _ENDINGS = ".,;:!?*#$%&"  # marks that form a token group of their own after a letter
+_MARK = "\x01"  # a word of one id that stands between others
 
 
 class SeekableWriter:
@@ -101,28 +104,43 @@ class WordEncoder:
         self._seen: dict[str, bytes] = {}
 
     @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word without its last marks, and these; case is dropped where only ASCII is involved."""
+    def _stem(word: str) -> str:
+        """The word without the marks that end it, if these form a token group of their own."""
         stem = word.rstrip(_ENDINGS)
-        if not stem or not stem[-1].isalpha() or "<|" in word:
-            return word, ""
-        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+        return stem if stem and stem[-1].isalpha() and "<|" not in word else word
 
     def _ids_of(self, words: Sequence[str]) -> list[bytes]:
-        parts = [self._parts(w) for w in words]
-        if len(self._seen) > WORDS_KEPT:
-            self._seen.clear()
-        new = list({p for pair in parts for p in pair if p not in self._seen})
-        for word, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._seen[word] = np.array(code.ids, "<u4").tobytes()
-        return [self._seen[stem] + self._seen[end] for stem, end in parts]
+        seen = self._seen
+        if len(seen) > WORDS_KEPT:
+            seen.clear()
+        new = [w for w in words if w not in seen]
+        stems = [self._stem(w) for w in new]
+        ends = [w[len(stem) :] for w, stem in zip(new, stems)]
+        parts = [p for p in {*stems, *ends} if p not in seen]
+        seen.update(zip(parts, self._encode_apart(parts)))
+        for word, stem, end in zip(new, stems, ends):
+            seen[word] = seen[stem] + seen[end]
+        return [seen[w] for w in words]
+
+    def _encode_apart(self, words: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each word. Words go to the tokenizer in long lines, which spares half of the time."""
+        mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        together = len(mark) == 1 and not any(_MARK in w for w in words)
+        size = 1024 if together else 1
+        lines = [f" {_MARK} ".join(words[i : i + size]) for i in range(0, len(words), size)]
+        for code in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids = np.array(code.ids, "<u4")
+            cuts = np.flatnonzero(ids == mark[0]) if together else ids[:0]
+            data = ids.tobytes()
+            for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
+                yield data[4 * start : 4 * end]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text starts and ends in them."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         ends = words.offsets.to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
-        distinct = self._ids_of(coded.dictionary.to_pylist())
+        distinct = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False))
         sizes = np.fromiter((len(x) // 4 for x in distinct), np.int64, len(distinct))
         lists = pa.LargeListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(np.frombuffer(b"".join(distinct), "<u4"))
@@ -132,9 +150,15 @@ class WordEncoder:
         return lists.take(coded.indices).flatten().to_numpy(), before[ends - ends[0]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, which serves many tasks in turn."""
+    return WordEncoder(tokenizer_json)
+
+
 def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, tokens = WordEncoder(tokenizer_json), [], 0
+        encoder, doc_ids, tokens = _encoder(tokenizer_json), [], 0
         part = TaskContext.get().partitionId()
         # A repeated task writes a file of its own; the manifest names the one that counts.
         name = f"part-{part:08d}-{uuid.uuid4().hex}.tokens.zst"
@@ -142,7 +166,7 @@ def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable[[Iterable
         system.create_dir(path, recursive=True)
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             frames = SeekableWriter(out)
-            for batch in text_chunks(batches, "text"):
+            for batch in text_chunks(batches, "text", CHUNK):
                 ids, starts = encoder.encode(batch.column("text"))
                 for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
                     frames.add(np.append(ids[start:end], np.uint32(end_id)).astype("<u4").tobytes())
