@@ -54,10 +54,13 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find and hash the words of ``texts`` (binary UTF-8; null has none)."""
+def words_of(texts: pa.Array, fold: np.ndarray = _FOLD) -> Words:
+    """Find and hash the words of ``texts`` (binary UTF-8; null has none).
+
+    ``fold`` gives each byte's form in a word, SPACE for those that part words.
+    """
     raw, bounds = bytes_of(texts)
-    folded = _FOLD[raw]
+    folded = fold[raw]
     inside = np.zeros(len(raw) + 1, bool)
     inside[:-1] = folded != SPACE
     first = inside[:-1].copy()
