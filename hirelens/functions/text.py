@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 _FIRST_DIGIT_RUN = "[0-9]+"
 
 # Leading and trailing characters U+0000-U+0020 (what Java's String.trim removes).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# \A and \z, unlike ^ and $, don't match beside a last line separator.
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Skill separators: one ASCII punctuation mark with the ASCII whitespace
 # (space, tab, LF, VT, FF, CR) around it. \p{Punct} is the 32 marks

@@ -14,11 +14,16 @@ PREVIEW = 100
 def head_postings(prepared: DataFrame, n: int = PREVIEW) -> DataFrame:
     """The ``n`` rows with the smallest posting_id; ``n=0`` gives all rows.
 
-    A top-k by key: each partition keeps its ``n`` smallest, then one merge.
+    The ``n``-th smallest key is found first, from the key column alone; the
+    other columns are then read only where a key up to it can be, which a scan
+    knows from the statistics of its row groups.
     """
     if n < 0:
         raise ValueError("n must be 0 (all rows) or positive")
-    return prepared.orderBy(ROW_KEY).limit(n) if n > 0 else prepared
+    if n == 0:
+        return prepared
+    last = prepared.select(ROW_KEY).orderBy(ROW_KEY).limit(n).agg(F.max(ROW_KEY)).first()[0]
+    return prepared.where(F.col(ROW_KEY) <= F.lit(last)).orderBy(ROW_KEY).limit(n)
 
 
 def numbered_preview(prepared: DataFrame, n: int = PREVIEW) -> DataFrame:

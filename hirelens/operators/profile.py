@@ -36,10 +36,10 @@ def approx_distinct_with_null(column: str, lg_k: int = 14) -> Column:
     1.04/sqrt(2**lg_k), 0.8% at the default); sketches merge across
     partitions, so memory per task is fixed whatever the table size.
     """
-    has_null = F.coalesce(F.max(F.col(column).isNull().cast("long")), F.lit(0))
-    return (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0)) + has_null).cast(
-        "bigint"
-    )
+    # Sketches pass over nulls and empty strings, so each of them is counted beside the sketch.
+    beside = [F.coalesce(F.max(test.cast("long")), F.lit(0)) for test in (F.col(column).isNull(), F.col(column) == "")]
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0))
+    return (estimate + beside[0] + beside[1]).cast("bigint")
 
 
 def _field_and_skill_counts(postings: DataFrame, distinct, split_pattern: str) -> DataFrame:

@@ -124,3 +124,23 @@ def skill_counts(postings: DataFrame, split_pattern: str = PUNCT_SPLIT) -> DataF
 def top_skills(postings: DataFrame, n: int = TOP, split_pattern: str = PUNCT_SPLIT) -> DataFrame:
     """The ``n`` most required skill tokens: ``(position, skill, n)``."""
     return top_n(skill_counts(postings, split_pattern), "skill", n)
+
+
+def approx_top_skills(postings: DataFrame, n: int = TOP, tracked: int = 10_000, split_pattern: str = PUNCT_SPLIT) -> DataFrame:
+    """The ``n`` most required skill tokens with estimated counts: ``(position, skill, n)``.
+
+    One pass with a frequent-items sketch of at most ``tracked`` tokens for each
+    task; sketches merge, and an estimate is off by a few times 1 / ``tracked``
+    of all occurrences at most.
+    """
+    sketch = F.call_function("approx_top_k", F.col("skill"), F.lit(n), F.lit(tracked))
+    found = explode_skills(postings, split_pattern, key=None).agg(sketch.alias("found"))
+    counts = found.select(F.inline("found")).toDF("skill", "n").withColumn("n", F.col("n").cast("bigint"))
+    return top_n(counts, "skill", n)
+
+
+def top_in_groups(counts: DataFrame, group: str, key: str, n: int = TOP) -> DataFrame:
+    """The ``n`` largest rows of each group of a frequency table ``(group, key, n)``, numbered from 1."""
+    order = Window.partitionBy(group).orderBy(F.desc("n"), F.asc_nulls_last(key))
+    ranked = counts.withColumn("position", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("position") <= n).select(group, "position", key, "n")

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import COMMA_SPLIT
+from hirelens.functions.text import COMMA_SPLIT, min_year, skill_tokens
 from hirelens.operators import cleaning, preview, profile, ranking
 from hirelens.operators.prepare import min_years_experience, prepare_postings, prepared_columns
 from hirelens.operators.skills import explode_skills, tokenize_skills
-from hirelens.operators.sketches import approx_top_skills
 from hirelens.sources.tables import read_postings
 
 # ---------------------------------------------------------------- SQL pieces
@@ -293,7 +292,41 @@ MOST_REQUIRED_SKILLS_CLEANED_SQL = _ranked(_exploded(_CLEAN), "skill")
 
 def estimated_top_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most required skill tokens with estimated counts, bounded memory."""
-    return approx_top_skills(read_postings(spark, folder))
+    return ranking.approx_top_skills(read_postings(spark, folder))
+
+
+def skills_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most required skill tokens at each career level, to compare entry and senior postings."""
+    postings = read_postings(spark, folder)
+    tokens = postings.select("level", F.explode(skill_tokens("skills")).alias("skill"))
+    counts = tokens.groupBy("level", "skill").agg(F.count(F.lit(1)).alias("n"))
+    return ranking.top_in_groups(counts, "level", "skill").select("level", "position", "skill", "n")
+
+
+SKILLS_BY_LEVEL_SQL = f"""
+SELECT level, CAST(place AS INTEGER) AS position, skill, n FROM (
+  SELECT level, skill, n, row_number() OVER (PARTITION BY level ORDER BY n DESC, skill) AS place FROM (
+    SELECT level, skill, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT level, unnest({_TOKEN_PIECES}) AS skill FROM postings) WHERE regexp_matches(skill, {_TOKEN_KEEP})
+    GROUP BY level, skill))
+WHERE place <= 10
+"""
+
+
+def min_years_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """How the minimum years of experience are spread within each of the ten largest employers."""
+    postings = read_postings(spark, folder)
+    largest = ranking.top_values(postings, "company").select(F.col("company").alias("_company"))
+    counts = postings.groupBy("company", min_year("years_exp").alias("min_year")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(F.broadcast(largest), F.col("company").eqNullSafe(F.col("_company")), "left_semi")
+
+
+MIN_YEARS_BY_COMPANY_SQL = f"""
+SELECT company, {_MIN_YEAR} AS min_year, CAST(count(*) AS BIGINT) AS n FROM postings
+WHERE EXISTS (SELECT 1 FROM (SELECT company AS c FROM postings GROUP BY company
+                             ORDER BY count(*) DESC, company ASC NULLS LAST LIMIT 10) WHERE c IS NOT DISTINCT FROM company)
+GROUP BY ALL
+"""
 
 
 # ---------------------------------------------------------------- rankings

@@ -7,6 +7,7 @@ projections and filters applied later reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.schema import FIELDS, ROW_KEY
 
@@ -30,3 +31,14 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "posting_csv_lines")).select(
         "file_name", "line_no", "line"
     )
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files; it changes when the table is rewritten.
+
+    No file is opened: only the listing is read, by the executors.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = F.xxhash64("path", "length", "modificationTime")
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(state)).first()
+    return f"{path}:{count}:{digest}"

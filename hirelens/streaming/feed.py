@@ -21,22 +21,23 @@ and keeps running aggregates in its own checkpointed state:
 - ``summary``: the six-row dataset summary, from per-key counts of company,
   title, location and skill;
 - ``late_rows``: postings that arrived more than an hour after going online;
-- ``windowed_company_counts``: hourly postings per company by ``posted_at``,
-  finalised once the event-time watermark passes the window, so rows later
-  than the lateness limit are dropped.
-
-Running aggregates are written with ``foreachBatch`` as a full replacement of
-a result table: a re-run batch rewrites the same content, so results stay
-exact across failures and restarts.
+- ``windowed_company_counts``: hourly postings per company by ``posted_at``.
+  A posting counts if it arrived before its hour's end plus a limit, which its
+  own times decide; so the result depends neither on how files are cut into
+  batches nor on their order.
+
+Running aggregates run in update mode: each micro-batch adds the rows that it
+changed to a result folder of its own, and a reader takes the latest row of each
+key. A re-run batch replaces its own folder, so results stay exact across
+failures and restarts, and a reader never finds the result missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hirelens.functions.text import min_year
 from hirelens.operators.profile import SUMMARY_METRICS
@@ -48,13 +49,18 @@ STORE_COLUMNS = [ROW_KEY, "posted_at", "arrived_at", "source_file", *FIELDS, "mi
 LATE_AFTER_SECONDS = 3600
 
 
-def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 8) -> DataFrame:
-    """The inbox as a stream of feed rows, with the fixed feed schema."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
-    )
+def _stream(spark: SparkSession, schema: StructType, folder: str, batch_bytes: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
+
+
+def read_inbox(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """The inbox as a stream of feed rows, with the fixed feed schema.
+
+    ``batch_bytes`` bounds a micro-batch; by default each
+    one takes all files that are there.
+    """
+    return _stream(spark, FEED_SCHEMA, inbox, batch_bytes)
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:
@@ -63,10 +69,10 @@ def deduplicated(feed: DataFrame) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession, inbox: str, store: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, inbox: str, store: str, checkpoint: str, batch_bytes: int | None = None
 ) -> StreamingQuery:
     """Start the ingest stream: inbox -> deduplicated postings store (append)."""
-    postings = deduplicated(read_inbox(spark, inbox, files_per_batch))
+    postings = deduplicated(read_inbox(spark, inbox, batch_bytes))
     return (
         postings.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -76,10 +82,10 @@ def ingest(
     )
 
 
-def read_store(spark: SparkSession, store: str, files_per_batch: int = 8) -> DataFrame:
+def read_store(spark: SparkSession, store: str, batch_bytes: int | None = None) -> DataFrame:
     """The postings store as a stream: every ingested posting exactly once."""
     schema = deduplicated(spark.createDataFrame([], FEED_SCHEMA)).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(store)
+    return _stream(spark, schema, store, batch_bytes)
 
 
 # ---------------------------------------------------------------- statistics
@@ -90,7 +96,7 @@ def company_counts(postings: DataFrame) -> DataFrame:
 
 def daily_postings(postings: DataFrame) -> DataFrame:
     """Running number of postings per UTC calendar day of posted_at."""
-    day = F.to_date(F.col("posted_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int"))
     return postings.where(F.col("posted_at").isNotNull()).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -158,49 +164,48 @@ def late_rows(postings: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> D
     )
 
 
-def windowed_company_counts(postings: DataFrame, lateness: str = "2 hours", width: str = "1 hour") -> DataFrame:
-    """Postings per company per hour of posted_at, final once the watermark passes.
+def windowed_company_counts(postings: DataFrame, lateness_seconds: int = 2 * 3600, width_seconds: int = 3600) -> DataFrame:
+    """Postings per company per hour of posted_at, without those that arrived too late.
 
-    Rows whose posted_at is older than the watermark (latest posted_at seen
-    minus ``lateness``) when they arrive are dropped.
+    A posting is too late if it arrived more than ``lateness_seconds`` after the
+    end of its hour. A window is final once the feed has passed that time; until
+    then its row holds what has arrived so far.
     """
-    windowed = (
-        postings.where(F.col("posted_at").isNotNull())
-        .withWatermark("posted_at", lateness)
-        .groupBy(F.window("posted_at", width).alias("w"), "company")
+    width = F.lit(width_seconds * 1_000_000)
+    start = F.unix_micros("posted_at") - F.pmod(F.unix_micros("posted_at"), width)
+    on_time = F.unix_micros("arrived_at") <= start + width + F.lit(lateness_seconds * 1_000_000)
+    return (
+        postings.where(F.col("posted_at").isNotNull() & on_time)
+        .groupBy(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + width).alias("window_end"), "company")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return windowed.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "company", "n"
-    )
 
 
 # ---------------------------------------------------------------- running
-def run_replacing(
-    aggregate: DataFrame,
-    output: str,
-    checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    """Keep ``output`` equal to the current full result of a running aggregate.
+def run_updating(aggregate: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the rows of a running aggregate in ``output``, to be read with ``latest``.
 
-    The aggregate runs in complete mode; each micro-batch replaces the output
-    table with the (optionally ``finish``-ed) current result.
+    Every micro-batch writes the rows that it changed to a folder of its own.
     """
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(output)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     return (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def latest(changes: DataFrame, value: str = "n") -> DataFrame:
+    """The current rows of a running aggregate: of each key, the one of the last batch that changed it."""
+    keys = [c for c in changes.columns if c not in (value, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+
+
 def run_appending(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Append rows (finalised windows, side outputs) to ``output`` exactly once."""
     return (

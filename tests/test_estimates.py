@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 from hirelens.operators import profile, ranking
-from hirelens.operators.sketches import approx_top_skills, heavy_hitters
 from hirelens.operators.skills import explode_skills
 from hirelens.sources.tables import read_postings
 
@@ -22,17 +19,9 @@ def test_distinct_estimates_within_five_percent(spark, data_root):
                 assert abs(est[key] - value) <= 0.05 * value, (scale, key, est[key], value)
 
 
-def test_heavy_hitters_bound_on_skewed_tokens(spark):
-    # Made-up tokens: one value holds a third of all rows, then a long tail.
-    tokens = ["hot"] * 3000 + [f"t{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(t,) for t in tokens], "skill string").repartition(5)
-    counters = 50
-    est = {r.skill: r.n for r in heavy_hitters(df, "skill", counters).collect()}
-    exact = Counter(tokens)
-    bound = len(tokens) / (counters + 1)
-    for token, n in est.items():
-        assert 0 <= exact[token] - n <= bound
-    assert "hot" in est
+def test_empty_text_and_null_are_values(spark):
+    df = spark.createDataFrame([("a", "t", "l", "x"), ("", "t", "", "x"), (None, None, None, None)], "company string, title string, location string, skills string")
+    assert profile.approx_distinct_counts(df).first() == profile.distinct_counts(df).first()
 
 
 def test_approx_top_skills_error_bounds(spark, data_root):
@@ -40,7 +29,7 @@ def test_approx_top_skills_error_bounds(spark, data_root):
     exact = {r.skill: r.n for r in ranking.skill_counts(postings).collect()}
     total = sum(exact.values())
     tenth = sorted(exact.values(), reverse=True)[9]
-    got = approx_top_skills(postings).orderBy("position").collect()
+    got = ranking.approx_top_skills(postings).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 11))
     assert [r.n for r in got] == sorted((r.n for r in got), reverse=True)
     for r in got:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
-from collections import Counter
 
 import pytest
 
@@ -62,29 +61,29 @@ def test_ingest_once_each_across_restarts(spark, store):
     assert {r.posting_id: r.min_year for r in rows}[6] == "03"
 
 
-def run_stat(spark, store, aggregate, finish=None):
+def run_stat(spark, store, aggregate, batch_bytes=None):
     root = tempfile.mkdtemp(prefix="run-")
-    stream = aggregate(feed.read_store(spark, store))
-    feed.run_replacing(stream, f"{root}/out", f"{root}/ckpt", finish).awaitTermination()
-    return spark.read.parquet(f"{root}/out").collect()
+    stream = aggregate(feed.read_store(spark, store, batch_bytes))
+    feed.run_updating(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    return feed.latest(spark.read.parquet(f"{root}/out"))
 
 
 def test_company_counts(spark, store):
-    got = {r.company: r.n for r in run_stat(spark, store, feed.company_counts)}
+    got = {r.company: r.n for r in run_stat(spark, store, feed.company_counts).collect()}
     assert got == {"Acme": 2, "Birch": 1, None: 1, "acme": 1, "Cedar": 1}
 
 
 def test_daily_postings_keep_late_rows(spark, store):
-    got = {r.day: r.n for r in run_stat(spark, store, feed.daily_postings)}
+    got = {r.day: r.n for r in run_stat(spark, store, feed.daily_postings).collect()}
     assert got == {dt.date(2026, 1, 5): 5}
 
 
 def test_top_skills_and_summary(spark, store):
-    top = run_stat(spark, store, feed.skill_counts, lambda b: feed.top_from_counts(b, "skill"))
+    top = feed.top_from_counts(run_stat(spark, store, feed.skill_counts), "skill").collect()
     assert [(r.skill, r.n) for r in sorted(top, key=lambda r: r.position)] == [
         ("sql", 3), ("c", 2), ("excel", 2), ("power bi", 1),
     ]
-    summary = {r.metric: r.value for r in run_stat(spark, store, feed.summary_keys, feed.summary_from_keys)}
+    summary = {r.metric: r.value for r in feed.summary_from_keys(run_stat(spark, store, feed.summary_keys)).collect()}
     assert summary == {"rows": 6, "columns": 9, "companies": 5, "titles": 1, "locations": 1, "skills": 4}
 
 
@@ -95,21 +94,41 @@ def test_late_rows(spark, store):
     assert got == {4: int(49.5 * 3600), 6: 49 * 3600}
 
 
-def test_windowed_counts_are_final_counts(spark, store):
+def test_days_are_utc_in_any_session(spark, store):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = [(str(r.day), r.n) for r in run_stat(spark, store, feed.daily_postings).selectExpr("CAST(day AS STRING) AS day", "n").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("2026-01-05", 5)]
+
+
+@pytest.mark.parametrize("partitions", [4, 40])
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_windowed_counts_do_not_depend_on_batches(spark, partitions, batch_bytes):
+    # Hour 0 ends at 1 and takes arrivals up to 3; the posting that arrives at 3.5 is too late.
+    given = [row(i, i % 9 + 0.5, i % 9 + 0.6, "Acme") for i in range(90)]
+    given += [row(100, 0.5, 3, "Acme"), row(101, 0.5, 3.5, "Acme"), row(102, 0.2, 0.3, None), row(103, None, 1, "Acme"), row(3, 3.5, 3.6, "Acme")]
     root = tempfile.mkdtemp(prefix="run-")
-    stream = feed.windowed_company_counts(feed.read_store(spark, store), lateness="100 hours")
-    feed.run_appending(stream, f"{root}/out", f"{root}/c").awaitTermination()
-    rows = spark.read.parquet(f"{root}/out").collect() if _exists(spark, f"{root}/out") else []
-    counted = Counter()
-    for r in rows:
-        counted[(r.window_start, r.company)] += r.n
-    assert all(n > 0 for n in counted.values())
-    assert sum(counted.values()) <= 5
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        write_batch(spark, f"{root}/inbox", given)
+        feed.ingest(spark, f"{root}/inbox", f"{root}/store", f"{root}/ingest").awaitTermination()
+        rows = run_stat(spark, f"{root}/store", feed.windowed_company_counts, batch_bytes).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    hour = lambda r: round((r.window_start - T0).total_seconds() / 3600)
+    assert all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in rows)
+    assert {(hour(r), r.company): r.n for r in rows} == {(h, "Acme"): 10 + (h == 0) for h in range(9)} | {(0, None): 1}
 
 
-def _exists(spark, path):
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
+def test_ingest_stopped_inside_a_batch_loses_and_doubles_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    write_batch(spark, f"{root}/inbox", [row(i, 0, 1, "Acme") for i in range(3000)])
+    query = feed.ingest(spark, f"{root}/inbox", f"{root}/store", f"{root}/ingest")
+    while query.isActive and not query.status["isTriggerActive"]:
+        pass
+    query.stop()  # in the middle of the first batch, or right after it on a fast machine
+    write_batch(spark, f"{root}/inbox", [row(i, 0, 1, "Acme") for i in range(2500, 3500)])
+    feed.ingest(spark, f"{root}/inbox", f"{root}/store", f"{root}/ingest").awaitTermination()
+    assert sorted(r.posting_id for r in spark.read.parquet(f"{root}/store").collect()) == list(range(3500))
