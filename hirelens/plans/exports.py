@@ -1,9 +1,9 @@
 """End-to-end pages over a folder of CSV job-board exports.
 
-Each job takes ``(spark, folder)`` where ``folder`` holds the ``.csv`` files,
-loads every raw row (no cleaning: repeated and incomplete rows count) and
-computes one page of the site: the skills, locations and titles bar charts,
-the company pie, the numbered table page, the summary and the cluster page.
+``startup_load`` reads a folder of ``.csv`` files into the prepared table and
+keeps it: every raw row counts, repeated and incomplete ones too. Each page then
+takes that table: the skills, locations and titles bar charts, the company pie,
+the numbered table page, the summary and the cluster page.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def export_records(spark: SparkSession, folder: str) -> DataFrame:
 def bound_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records with their first eight fields named as the posting fields."""
     lines = csv_exports.read_export_folder(spark, folder)
-    return csv_exports.bind_fields(csv_exports.parse_records(lines), lines)
+    return csv_exports.bind_fields(lines)
 
 
 def record_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,44 +39,43 @@ def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def startup_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared table of the folder: posting_id, eight fields, min_year."""
+    """The prepared table of the folder, kept for all pages: posting_id, eight fields, min_year."""
     return csv_exports.load_exports(spark, folder)
 
 
-def skills_page(spark: SparkSession, folder: str) -> DataFrame:
+def skills_page(prepared: DataFrame) -> DataFrame:
     """The ten most required skill tokens over all raw rows."""
-    return ranking.top_skills(startup_load(spark, folder))
+    return ranking.top_skills(prepared)
 
 
-def locations_page(spark: SparkSession, folder: str) -> DataFrame:
+def locations_page(prepared: DataFrame) -> DataFrame:
     """The ten locations with the most postings."""
-    return ranking.top_values(startup_load(spark, folder), "location")
+    return ranking.top_values(prepared, "location")
 
 
-def titles_page(spark: SparkSession, folder: str) -> DataFrame:
+def titles_page(prepared: DataFrame) -> DataFrame:
     """The ten most common job titles."""
-    return ranking.top_values(startup_load(spark, folder), "title")
+    return ranking.top_values(prepared, "title")
 
 
-def companies_pie_page(spark: SparkSession, folder: str) -> DataFrame:
+def companies_pie_page(prepared: DataFrame) -> DataFrame:
     """Top ten companies, one 'other' slice (remaining companies), and shares."""
-    counts = ranking.value_counts(startup_load(spark, folder), "company")
+    counts = ranking.value_counts(prepared, "company")
     return ranking.with_share(ranking.with_other(counts, "company"))
 
 
-def table_page(spark: SparkSession, folder: str) -> DataFrame:
+def table_page(prepared: DataFrame) -> DataFrame:
     """The first 100 raw postings, numbered from 1."""
-    return preview.numbered_preview(startup_load(spark, folder))
+    return preview.numbered_preview(prepared)
 
 
-def summary_page(spark: SparkSession, folder: str) -> DataFrame:
+def summary_page(prepared: DataFrame) -> DataFrame:
     """The six summary counts of the raw rows."""
-    return profile.dataset_summary(startup_load(spark, folder))
+    return profile.dataset_summary(prepared)
 
 
-def clusters_page(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def clusters_page(prepared: DataFrame, k: int = 10) -> DataFrame:
     """k-means fitted on all rows; the first 100 postings with their labels."""
-    prepared = startup_load(spark, folder)
     model = clustering.fit_clusters(prepared, k=k)
     head = preview.head_postings(prepared)
     labelled = model.assign(head, keep=[ROW_KEY, *FIELDS, "min_year"])

@@ -9,7 +9,7 @@ The pipeline is split into table steps so each can be checked and reused:
 ``read_export_folder``  folder -> lines ``(file_name, line_no, line)``
 ``parse_records``       lines -> records ``(file_name, line_no, fields, line)``
 ``header_widths``       lines -> ``(file_name, expected)``
-``bind_fields``         records -> the eight posting fields by position
+``bind_fields``         lines -> the eight posting fields by position
 ``number_records``      records -> ``posting_id``: 0-based position in
                         (file_name, line_no) order over all files
 ``load_exports``        folder -> prepared postings table
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import min_year
+from hirelens.operators.ordering import number_rows
 from hirelens.schema import FIELDS, ROW_KEY
 
 # One field per match, each introduced by a comma (one is prepended to the
@@ -35,11 +36,7 @@ from hirelens.schema import FIELDS, ROW_KEY
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Lines of at most ASCII whitespace are blank: they hold no record.
-_BLANK = r"^[\x00-\x20]*$"
-
-# Rows per numbering block: positions inside a block come from a window over
-# at most this many rows, so a very large file never lands in one task.
-_BLOCK = 1 << 16
+_BLANK = r"\A[\x00-\x20]*\z"
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
@@ -49,6 +46,15 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/") + "/"
 
 
+def _reject_hidden(spark: SparkSession, folder: str, glob: str) -> None:
+    """Fail on export files that Spark's readers pass over in silence."""
+    jvm = spark.sparkContext._jvm
+    hidden = jvm.org.apache.hadoop.fs.Path(folder, "{_,.}" + glob)
+    found = hidden.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hidden)
+    if found:
+        raise ValueError(f"rename {found[0].getPath()}: files whose names begin with _ or . are hidden and can't be read")
+
+
 def read_export_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Every line of every CSV file under ``folder``: ``(file_name, line_no, line)``.
 
@@ -56,15 +62,17 @@ def read_export_folder(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     without reading a file in one task: each input split is numbered by the
     scan's row ids, and a table with one row per split gives the number of
     lines in the earlier splits of the same file. A file scan assigns the same
-    splits and ids on every evaluation, so both branches agree.
+    splits and ids on every evaluation, so both branches agree. A file whose
+    name begins with ``_`` or ``.`` is an error.
     """
+    _reject_hidden(spark, folder, glob)
     prefix = _qualified(spark, folder)
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(folder)
         .select(
-            F.col("_metadata.file_path").alias("_path"),
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_mid"),
             F.col("value").alias("line"),
@@ -95,7 +103,7 @@ def split_fields(line: str | Column = "line") -> Column:
 
 def _unquote(f: Column) -> Column:
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")
+    inner = F.substr(f, F.lit(2), F.length(f) - 2)
     inner = F.regexp_replace(inner, '""', '"')
     text = F.when(quoted, inner).otherwise(f)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
@@ -132,46 +140,28 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_fields(records: DataFrame, lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
+def bind_fields(lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
     """Name the first eight fields of each record by position; drop the rest.
 
     Missing fields are null. A file whose header has fewer than ``width``
-    fields fails the job when it runs.
+    fields fails the job when it runs: the filter that drops header lines
+    checks them.
     """
-    header = F.col("line_no") == 0
-    failure = F.raise_error(
-        F.concat(F.lit(f"export header with fewer than {width} fields in "), F.col("file_name"))
-    )
-    # The check sits in the join key, so the optimizer cannot prune it away,
-    # and it guards itself with the header condition, so it stays correct
-    # whatever order the optimizer evaluates the combined filters in.
-    key = F.when(~header | (F.size(split_fields("line")) >= width), F.col("file_name")).otherwise(failure)
-    headers = lines.where(header).select(key.alias("file_name"))
-    checked = records.join(headers, "file_name")
+    fields = split_fields("line")
+    failure = F.raise_error(F.concat(F.lit(f"export header with fewer than {width} fields in "), "file_name"))
+    header = F.when(F.size(fields) < width, failure.cast("boolean")).otherwise(False)
+    record = F.when(F.col("line_no") == 0, header).otherwise(~F.col("line").rlike(_BLANK))
     named = [F.try_element_at("fields", F.lit(i + 1)).alias(f) for i, f in enumerate(FIELDS)]
-    return checked.select("file_name", "line_no", *named)
+    return lines.where(record).select("file_name", "line_no", fields.alias("fields")).select("file_name", "line_no", *named)
 
 
 def number_records(records: DataFrame) -> DataFrame:
     """Add ``posting_id``: 0-based position in (file_name, line_no) order, no gaps.
 
-    Records are grouped into blocks of consecutive line numbers per file. A
-    table with one row per block gives each block's first position; inside a
-    block a window over at most ``_BLOCK`` rows gives the rest. The result
-    does not depend on how files were split for reading.
+    The result does not depend on how files were split for reading, and is kept
+    in the checkpoint folder, so that later uses don't read the files again.
     """
-    block = F.floor(F.col("line_no") / F.lit(_BLOCK)).cast("long")
-    tagged = records.withColumn("_blk", block)
-    sizes = tagged.groupBy("file_name", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy("file_name", "_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = sizes.select("file_name", "_blk", (F.sum("_n").over(order) - F.col("_n")).alias("_start"))
-    inside = F.row_number().over(Window.partitionBy("file_name", "_blk").orderBy("line_no")) - 1
-    return (
-        tagged.withColumn("_in", inside)
-        .join(starts, ["file_name", "_blk"])
-        .withColumn(ROW_KEY, (F.col("_start") + F.col("_in")).cast("long"))
-        .drop("_blk", "_in", "_start")
-    )
+    return number_rows(records, [F.col("file_name"), F.col("line_no")], out=ROW_KEY, start=0)
 
 
 def load_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,9 +175,8 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """The prepared postings table from export lines (see ``load_exports``)."""
-    bound = bind_fields(parse_records(lines), lines)
-    numbered = number_records(bound)
-    return numbered.select(ROW_KEY, *FIELDS, min_year("years_exp").alias("min_year"))
+    bound = bind_fields(lines).withColumn("min_year", min_year("years_exp"))
+    return number_records(bound).select(ROW_KEY, *FIELDS, "min_year")
 
 
 def record_positions(lines: DataFrame) -> DataFrame:

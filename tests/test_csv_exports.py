@@ -107,3 +107,27 @@ def test_malformed_records_are_reported_and_still_loaded(spark):
     bad = csv_exports.malformed_records(csv_exports.read_export_folder(spark, root)).orderBy("line_no").collect()
     assert [(r.line_no, r.expected, r.found) for r in bad] == [(2, 8, 3), (3, 8, 10)]
     assert csv_exports.load_exports(spark, root).count() == 3
+
+
+def test_unusual_file_names_and_long_fields(spark):
+    long = "x" * 300_000 + '""'
+    names = ["a b%.csv", "sub+/c+d é.csv"]
+    root = write_folder({n: [HEADER, f'"{long}",Acme'] for n in names})
+    rows = csv_exports.parse_records(csv_exports.read_export_folder(spark, root)).collect()
+    assert sorted(r.file_name for r in rows) == names
+    assert all(r.fields == ["x" * 300_000 + '"', "Acme"] for r in rows)
+
+
+def test_hidden_files_are_an_error(spark):
+    root = write_folder({"_x.csv": [HEADER, DATA[0]], "a.csv": [HEADER, DATA[1]]})
+    with pytest.raises(ValueError, match="_x.csv"):
+        csv_exports.read_export_folder(spark, root)
+
+
+def test_files_are_read_for_lines_and_their_numbers_only(spark):
+    root = write_folder({"a.csv": [HEADER, *DATA]})
+    lines = csv_exports.read_export_folder(spark, root)
+    plan = csv_exports.bind_fields(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") <= 2
+    kept = csv_exports.load_exports(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" not in kept
