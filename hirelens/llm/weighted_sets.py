@@ -54,6 +54,10 @@ def _gamma_levels() -> np.ndarray:
 
 _GAMMA = _gamma_levels()
 _LOG_GAMMA = np.log(_GAMMA)
+# Pairs of a rate and a shift, spread evenly over both distributions.
+_SHIFTS = ((np.arange(_LEVELS) + 0.5) / _LEVELS).astype(np.float32)
+_RATES = _GAMMA[np.arange(_LEVELS) * 40_503 % _LEVELS]
+_OF_WEIGHT_ONE = _RATES * (1 - _SHIFTS)
 
 
 def consistent_samples(sets: Sets, log_weights: np.ndarray, samples: int) -> np.ndarray:
@@ -69,15 +73,16 @@ def consistent_samples(sets: Sets, log_weights: np.ndarray, samples: int) -> np.
     out = np.zeros((len(sets.bounds) - 1, samples), np.uint32)
     if not len(out):
         return out
-    heads = sets.bounds[:-1]
-    flat = not log_weights.any()
+    heads, weighted = sets.bounds[:-1], np.flatnonzero(log_weights)
+    factors = mix(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
     for k in range(samples):
-        h = (sets.elements ^ (sets.elements >> np.uint64(29))) * np.uint64((0x9E3779B97F4A7C15 * (2 * k + 1)) & 0xFFFFFFFFFFFFFFFF)
-        h ^= h >> np.uint64(32)
-        h *= np.uint64(0xD6E8FEB86659FD93)
-        rate = _GAMMA[(h >> np.uint64(48)).astype(np.intp)]
-        level = _LOG_GAMMA[((h >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.intp)]
-        shift = ((h >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.float32) * np.float32(2.0**-24)
-        steps = np.float32(0) if flat else np.floor(log_weights / rate + shift)
-        out[:, k] = np.minimum.reduceat(level - rate * (steps - shift + np.float32(1)), heads).view(np.uint32)
+        drawn = sets.elements * factors[k]
+        level = _LOG_GAMMA[(drawn >> np.uint64(48)).view(np.int64)]
+        pair = ((drawn >> np.uint64(32)) & np.uint64(_LEVELS - 1)).view(np.int64)
+        value = level - _OF_WEIGHT_ONE[pair]
+        if len(weighted):
+            rate, shift = _RATES[pair[weighted]], _SHIFTS[pair[weighted]]
+            steps = np.floor(log_weights[weighted] / rate + shift)
+            value[weighted] = level[weighted] - rate * (steps - shift + 1)
+        out[:, k] = np.minimum.reduceat(value, heads).view(np.uint32)
     return out
