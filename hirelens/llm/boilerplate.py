@@ -25,7 +25,7 @@ KEY = ["key", "check"]
 
 def _line(line: Column) -> Column:
     """What is compared of a line: its characters without white space at the ends."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.regexp_replace(line, r"\A\s+|\s+\z", "")
 
 
 def _lines(text: Column) -> Column:
@@ -57,7 +57,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     always stay. A null text stays null and counts as one empty line. Every
     occurrence of a boilerplate line goes, on repeated rows too.
     """
-    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("site")
+    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-")).alias("site")
     each = docs.select("doc_id", site, F.explode(F.transform(_lines(F.col("text")), _keyed)).alias("line"))
     lines = materialise(each.where("line IS NOT NULL").select("doc_id", "site", "line.*"), "lines")
     shared = materialise(shared_lines(lines.select(*KEY, "site"), sites), "shared-lines")
