@@ -18,7 +18,7 @@ from hirelens.functions.text import COMMA_SPLIT, min_year, skill_tokens
 from hirelens.operators import cleaning, preview, profile, ranking
 from hirelens.operators.prepare import min_years_experience, prepare_postings, prepared_columns
 from hirelens.operators.skills import explode_skills, tokenize_skills
-from hirelens.sources.tables import read_postings
+from hirelens.sources.tables import read_feed, read_postings
 
 # ---------------------------------------------------------------- SQL pieces
 # Skill tokens of every posting in SQL: lower-case, strip U+0000-U+0020 at the
@@ -313,6 +313,60 @@ WHERE place <= 10
 """
 
 
+def skill_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each skill, the ten that postings most often name beside it, to show what to learn next.
+
+    Skill lists are split on commas only, so that the parts of one name are no
+    companions; a posting counts once for a pair.
+    """
+    named = read_postings(spark, folder).select(F.array_distinct(skill_tokens("skills", COMMA_SPLIT)).alias("skills"))
+    pairs = named.select("skills", F.explode("skills").alias("skill")).select("skill", F.explode("skills").alias("companion"))
+    counts = pairs.where("skill != companion").groupBy("skill", "companion").agg(F.count(F.lit(1)).alias("n"))
+    return ranking.top_in_groups(counts, "skill", "companion")
+
+
+SKILL_COMPANIONS_SQL = f"""
+WITH named AS (SELECT DISTINCT posting_id, skill FROM {_exploded("postings", _COMMA_PIECES)}),
+     pairs AS (SELECT a.skill, b.skill AS companion, CAST(count(*) AS BIGINT) AS n
+               FROM named a JOIN named b ON a.posting_id = b.posting_id AND a.skill <> b.skill GROUP BY ALL)
+SELECT skill, CAST(place AS INTEGER) AS position, companion, n
+FROM (SELECT *, row_number() OVER (PARTITION BY skill ORDER BY n DESC, companion) AS place FROM pairs) WHERE place <= 10
+"""
+
+
+def skill_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly demand for each skill among arriving postings, beside the week before.
+
+    Weeks begin on Monday, 00:00 UTC. ``share`` is the part of the week's postings
+    that name the skill; a skill named only the week before has share 0.
+    """
+    day = F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int")  # day 0 was a Thursday
+    feed = read_feed(spark, folder).dropDuplicates(["posting_id"]).where("posted_at IS NOT NULL")
+    weekly = feed.select((day - F.pmod(day + 3, F.lit(7))).alias("week"), F.array_distinct(skill_tokens("skills")).alias("skills"))
+    postings = weekly.groupBy("week").agg(F.count(F.lit(1)).alias("postings"))
+    counts = weekly.select("week", F.explode("skills").alias("skill")).groupBy("week", "skill").agg(F.count(F.lit(1)).alias("n"))
+    later = counts.select((F.col("week") + 7).alias("week"), "skill", F.lit(0).alias("n"), F.col("n").alias("before"))
+    both = counts.withColumn("before", F.lit(0)).unionByName(later).groupBy("week", "skill").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+    last = postings.select((F.col("week") + 7).alias("week"), F.col("postings").alias("postings_before"))
+    joined = both.join(postings, "week").join(last, "week", "left")
+    return joined.select(
+        F.date_from_unix_date("week").alias("week"), "skill", "n", (F.col("n") / F.col("postings")).alias("share"), (F.col("before") / F.col("postings_before")).alias("previous_share")
+    )
+
+
+SKILL_TRENDS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (posting_id) posting_id, CAST(date_trunc('week', posted_at) AS DATE) AS week, skills
+           FROM posting_feed WHERE posted_at IS NOT NULL),
+     t AS (SELECT week, count(*) AS postings FROM f GROUP BY week),
+     c AS (SELECT week, skill, count(DISTINCT posting_id) AS n FROM f JOIN {_exploded("f")} USING (posting_id) GROUP BY ALL),
+     k AS (SELECT week, skill FROM c UNION SELECT week + 7, skill FROM c)
+SELECT k.week, k.skill, CAST(coalesce(c.n, 0) AS BIGINT) AS n, coalesce(c.n, 0) / t.postings AS share,
+       CASE WHEN b.postings IS NOT NULL THEN coalesce(p.n, 0) / b.postings END AS previous_share
+FROM k JOIN t ON t.week = k.week LEFT JOIN c ON c.week = k.week AND c.skill = k.skill
+LEFT JOIN t b ON b.week = k.week - 7 LEFT JOIN c p ON p.week = k.week - 7 AND p.skill = k.skill
+"""
+
+
 def min_years_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """How the minimum years of experience are spread within each of the ten largest employers."""
     postings = read_postings(spark, folder)

@@ -39,6 +39,10 @@ PAIRS = [
     (P.companies_and_other_postings, P.COMPANIES_AND_OTHER_POSTINGS_SQL),
     (P.company_pie_shares, P.COMPANY_PIE_SHARES_SQL),
     (P.company_posting_shares, P.COMPANY_POSTING_SHARES_SQL),
+    (P.skills_by_level, P.SKILLS_BY_LEVEL_SQL),
+    (P.min_years_by_company, P.MIN_YEARS_BY_COMPANY_SQL),
+    (P.skill_companions, P.SKILL_COMPANIONS_SQL),
+    (P.skill_trends, P.SKILL_TRENDS_SQL),
 ]
 
 
