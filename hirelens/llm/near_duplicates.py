@@ -10,8 +10,9 @@ duplicates if the weighted Jaccard similarity of their sets is 0.8 or more.
 3. Each bucket's text with the most neighbours is its leader. Every other text
    is compared with the leader; links join texts to groups.
 4. Texts of one bucket that are still in different groups are compared with each
-   other, unless their samples differ too much for a link. So no candidate is
-   passed over, and pairs inside a group are never listed.
+   other, unless their samples differ too much for a link. The comparison is part
+   of the join's condition, so only links come out of it. No candidate is passed
+   over, and pairs inside a group are never listed.
 
 Comparisons use the sets themselves, not the samples. Groups are the connected
 components of all links.
@@ -33,12 +34,14 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.storage import materialise, read_table, text_chunks
 from hirelens.llm.weighted_sets import Sets, consistent_samples, sets_of
+from hirelens.llm.words import mix
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6  # texts at the limit share a bucket with probability 0.998
 LEEWAY = 0.15  # samples estimate similarity with a standard deviation of 0.037 at the limit
 COMMON = 20  # shingles in more than one document of this many weigh less
 SLOTS = 1 << 24
+UNIT = float(1 << 24)  # weight 1 in a unit
 CHUNK = 2 << 20
 COUNTED = 400  # documents whose shingles are counted together, at least
 
@@ -98,12 +101,32 @@ def common_shingles(texts: DataFrame) -> Weights:
     return found[order], weights[order].astype(np.float32)
 
 
-def _weigh(sets: Sets, common: Weights) -> np.ndarray:
-    weights = sets.counts.astype(np.float32)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], sets.elements), len(common[0]) - 1)
-        weights *= np.where(common[0][at] == sets.elements, common[1][at], np.float32(1))
-    return weights
+def _rarity(sets: Sets, common: Weights) -> np.ndarray:
+    """The inverse document frequency of each element: 1, or less for common shingles."""
+    if not len(common[0]):
+        return np.ones(len(sets.elements), np.float32)
+    at = np.minimum(np.searchsorted(common[0], sets.elements), len(common[0]) - 1)
+    return np.where(common[0][at] == sets.elements, common[1][at], np.float32(1))
+
+
+def _units(sets: Sets, rarity: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The sets with a unit for each occurrence: plain ones, and those of common shingles.
+
+    A unit is the upper half of a hash; for a common shingle, the lower half is
+    its weight. Two sets share as many units of a shingle as the smaller number
+    of its occurrences, so the units that they share have the weight of their
+    intersection.
+    """
+    starts = np.cumsum(sets.counts) - sets.counts
+    nth = (np.arange(sets.counts.sum()) - np.repeat(starts, sets.counts)).astype(np.uint64)
+    hashes = mix(np.repeat(sets.elements, sets.counts) + nth * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    weights = np.repeat(rarity, sets.counts)
+    owners = np.repeat(np.repeat(np.arange(len(sets.bounds) - 1), np.diff(sets.bounds)), sets.counts)
+    lists = []
+    for chosen, values in ((weights == 1, hashes.astype(np.uint32).view(np.int32)), (weights < 1, ((hashes << np.uint64(32)) | (weights * UNIT).astype(np.uint64)).view(np.int64))):
+        bounds = np.searchsorted(owners[chosen], np.arange(len(sets.bounds))).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(bounds, values[chosen]))
+    return lists[0], lists[1]
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -115,7 +138,7 @@ def _sample(common: Weights) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
         factors = np.cumprod(np.full(ROWS, 0xC2B2AE3D27D4EB4F, np.uint64))
         for batch in text_chunks(batches, "text", CHUNK):
             sets = sets_of(batch.column("text"))
-            samples = consistent_samples(sets, np.log(_weigh(sets, common)), BANDS * ROWS)
+            samples = consistent_samples(sets, np.log(sets.counts * _rarity(sets, common)), BANDS * ROWS)
             bands = (samples.reshape(-1, BANDS, ROWS).astype(np.uint64) * factors).sum(axis=2, dtype=np.uint64)
             short = (samples ^ (samples >> np.uint32(16))).astype(np.uint16).view(np.int16)
             yield batch.drop_columns(["text"]).append_column("bands", _lists(bands.view(np.int64))).append_column("samples", _lists(short))
@@ -132,13 +155,18 @@ def _elements(common: Weights, wanted) -> Callable[[Batches], Iterator[pa.Record
         table = np.unpackbits(wanted.value).view(bool)
         for batch in text_chunks((b.filter(pa.array(table[b.column("slot").to_numpy()])) for b in batches), "text", CHUNK):
             sets = sets_of(batch.column("text"))
-            weights = _weigh(sets, common)
+            rarity = _rarity(sets, common)
+            weights = sets.counts.astype(np.float32) * rarity
+            plain, frequent = _units(sets, rarity)
+            halves = (sets.elements >> np.uint64(32)).astype(np.uint32)  # enough to tell the elements of two texts apart
             spans = list(zip(sets.bounds[:-1].tolist(), sets.bounds[1:].tolist()))
             yield pa.RecordBatch.from_pydict(
                 {
                     "text_id": batch.column("text_id"),
-                    "elements": pa.array([sets.elements[a:b].tobytes() for a, b in spans], pa.binary()),
+                    "elements": pa.array([halves[a:b].tobytes() for a, b in spans], pa.binary()),
                     "weights": pa.array([weights[a:b].tobytes() for a, b in spans], pa.binary()),
+                    "plain": plain,
+                    "common": frequent,
                 }
             )
 
@@ -146,8 +174,8 @@ def _elements(common: Weights, wanted) -> Callable[[Batches], Iterator[pa.Record
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
-    """Weighted Jaccard similarity of two sets: elements in ascending order, and their weights."""
-    (x, v), (y, w) = ((np.frombuffer(e, np.uint64), np.frombuffer(s, np.float32)) for e, s in (a, b))
+    """Weighted Jaccard similarity of two sets: 32-bit elements in ascending order, and their weights."""
+    (x, v), (y, w) = ((np.frombuffer(e, np.uint32), np.frombuffer(s, np.float32)) for e, s in (a, b))
     at = np.minimum(np.searchsorted(y, x), len(y) - 1)
     same = y[at] == x
     shared = float(np.minimum(v[same], w[at[same]]).sum(dtype=float))
@@ -186,6 +214,11 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _weight(units: F.Column) -> F.Column:
+    """The weight of units of common shingles."""
+    return F.aggregate(units, F.lit(0.0), lambda total, unit: total + unit.bitwiseAND(F.lit(0xFFFFFFFF)) / UNIT)
+
+
 def _text_groups(texts: DataFrame, sampled: DataFrame, common: Weights) -> DataFrame:
     """text_id and group of all texts that have a near duplicate other than equal texts."""
     spark = texts.sparkSession
@@ -197,7 +230,7 @@ def _text_groups(texts: DataFrame, sampled: DataFrame, common: Weights) -> DataF
     slots = np.zeros(SLOTS, bool)
     slots[known.select(_slot("text_id").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
     wanted = spark.sparkContext.broadcast(np.packbits(slots))
-    sets = texts.withColumn("slot", _slot("text_id")).mapInArrow(_elements(common, wanted), "text_id string, elements binary, weights binary")
+    sets = texts.withColumn("slot", _slot("text_id")).mapInArrow(_elements(common, wanted), "text_id string, elements binary, weights binary, plain array<int>, common array<long>")
     sets = materialise(sets.join(known.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"]), "phrase-sets")
 
     ranked = shared.join(known, "text_id")
@@ -211,13 +244,17 @@ def _text_groups(texts: DataFrame, sampled: DataFrame, common: Weights) -> DataF
     member = shared.select(*bucket, "text_id").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
     open_buckets = member.groupBy(bucket).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select(bucket)
     told = member.join(open_buckets, bucket).join(sampled.select("text_id", "bands", "samples"), "text_id")
-    a, b = (told.select(*bucket, *[F.col(c).alias(f"{c}_{s}") for c in ("text_id", "group", "bands", "samples")]) for s in "ab")
+    told = told.join(sets.select("text_id", "plain", "common", (F.size("plain") + _weight(F.col("common"))).alias("weight")), "text_id")
+    columns = [c for c in told.columns if c not in bucket]
+    a, b = (told.select(*bucket, *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
     first_band = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == F.col("band") + 1
     alike = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
     close = alike >= (SIMILARITY - LEEWAY) * BANDS * ROWS
     apart = (F.col("text_id_a") < F.col("text_id_b")) & (F.col("group_a") != F.col("group_b"))
-    crossing = a.join(b, bucket).where(apart & first_band & close).select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"))
-    rest = materialise(_links(crossing.join(spokes, ["a", "b"], "left_anti"), sets), "other-links")
+    both = F.size(F.array_intersect("plain_a", "plain_b")) + _weight(F.array_intersect("common_a", "common_b"))
+    linked = both >= SIMILARITY * (F.col("weight_a") + F.col("weight_b") - both)
+    crossing = a.join(b.withColumnsRenamed({c: f"{c}_b" for c in bucket}), [a[c] == F.col(f"{c}_b") for c in bucket] + [apart, first_band, close, linked])
+    rest = materialise(crossing.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")), "other-links")
     return groups if rest.isEmpty() else components(links.unionByName(rest))
 
 

@@ -25,9 +25,13 @@ def edited(rng, base, changes):
     return " ".join(words)
 
 
+def half(s):
+    return (s.elements >> np.uint64(32)).astype(np.uint32)
+
+
 def sets(texts):
     s = sets_of(pa.array([(t or "").encode() for t in texts], pa.binary()))
-    return [(s.elements[a:b].tobytes(), s.counts[a:b].astype(np.float32).tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
+    return [(half(s)[a:b].tobytes(), s.counts[a:b].astype(np.float32).tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
 
 
 def expected(docs):
@@ -83,7 +87,7 @@ def test_samples_agree_as_often_as_sets_do():
     s = sets_of(pa.array([t.encode() for t in texts]))
     weights = np.where(s.elements % np.uint64(3) == 0, 2.5, 1).astype(np.float32)
     samples = consistent_samples(s, np.log(weights), 4000)
-    own = [(s.elements[a:b].tobytes(), weights[a:b].tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
+    own = [(half(s)[a:b].tobytes(), weights[a:b].tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
     for i in (1, 2):
         assert (samples[0] == samples[i]).mean() == pytest.approx(similarity(own[0], own[i]), abs=0.03)
 
