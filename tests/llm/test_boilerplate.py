@@ -9,21 +9,41 @@ from hirelens.llm.boilerplate import SHORTEST, cleaned_documents, remove_boilerp
 SPACE = " \t\n\x0b\x0c\r"
 
 
+def runs(text):
+    """Places of the lines in each shortest run of SHORTEST characters, down and up from every line, and its text."""
+    lines = [(i, line.strip(SPACE)) for i, line in enumerate((text or "").split("\n")) if line.strip(SPACE)]
+    for way in (1, -1):
+        for k in range(len(lines)):
+            for end in range(k, len(lines) if way == 1 else -1, way):
+                run = lines[k : end + 1] if way == 1 else lines[end : k + 1]
+                if len("\n".join(line for _, line in run)) >= SHORTEST:
+                    yield [i for i, _ in run], (way if len(run) > 1 else 0, *(line for _, line in run))
+                    break
+
+
 def expected(docs, sites=10):
     """docs: (doc_id, text, source)."""
     found = defaultdict(set)
     for _, text, source in docs:
-        for line in (text or "").split("\n"):
-            found[line.strip(SPACE)].add(source)
-    shared = {line for line, s in found.items() if len(s) >= sites and len(line) >= SHORTEST}
+        for _, run in runs(text):
+            found[run].add(source)
     out = []
     for doc, text, _ in docs:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if line.strip(SPACE) not in shared]
+        gone = {i for places, run in runs(text) if len(found[run]) >= sites for i in places}
+        kept = [line for i, line in enumerate(lines) if i not in gone]
         out.append((doc, "\n".join(kept) if text is not None else None, len(lines), len(lines) - len(kept)))
     return sorted(out, key=str)
 
 
+def test_short_lines_go_with_their_neighbours_only(spark):
+    menu = "Home\nNews\n\n Jobs \nContact us\nPrivacy policy"
+    docs = [(i, f"{menu}\nunlike any other text {i}\nThe end.\nand more of this text {i}\nAll rights of this site are reserved\nImprint", f"s{i}") for i in range(12)]
+    got = remove_boilerplate(spark.createDataFrame(docs, "doc_id long, text string, source string")).select("doc_id", "text", "n_lines", "n_removed").collect()
+    assert sorted((tuple(r) for r in got), key=str) == expected(docs)
+    assert {r.text for r in got} == {f"\nunlike any other text {i}\nThe end.\nand more of this text {i}" for i in range(12)}
+
+
 def test_exact_around_the_limit_and_odd_rows(spark):
     docs = [
         (n * 100 + i, f"  line that stands on {n:03} sites \t\nown text {n} {i}\n\nshort {n}", None if i == 0 else f"s{i}")
