@@ -56,7 +56,7 @@ def _frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
 
     def report() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= max(2, docs / (2 * COMMON))
+        often = counts >= docs / (2 * COMMON)
         return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "docs": counts[often].astype(np.int64)})
 
     for batch in text_chunks(batches, "text", CHUNK):

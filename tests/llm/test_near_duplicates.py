@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hirelens.llm.near_duplicates import SIMILARITY, components, duplicate_groups, keep_one_of_each, near_duplicates, similarity
+from hirelens.llm.near_duplicates import SIMILARITY, common_shingles, components, duplicate_groups, keep_one_of_each, near_duplicates, similarity
 from hirelens.llm.weighted_sets import consistent_samples, sets_of
 
 SCHEMA = "doc_id long, text string"
@@ -96,3 +96,10 @@ def test_whole_table_groups_similar_texts(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     got = sorted(tuple(r) for r in duplicate_groups(spark, sf0001).collect())
     assert got == expected(docs)
+
+
+def test_common_phrases_do_not_depend_on_partitions(spark):
+    texts = [(f"this phrase stands in every text {i} and this is its own part {i * i}".encode(),) for i in range(40)]
+    docs = spark.createDataFrame(texts, "text binary")
+    (together, weights), (apart, same) = common_shingles(docs.coalesce(1)), common_shingles(docs.repartition(40))
+    assert len(together) and together.tolist() == apart.tolist() and weights.tolist() == same.tolist()
