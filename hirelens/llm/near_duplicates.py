@@ -11,8 +11,9 @@ duplicates if the weighted Jaccard similarity of their sets is 0.8 or more.
    is compared with the leader; links join texts to groups.
 4. Texts of one bucket that are still in different groups are compared with each
    other, unless their samples differ too much for a link. The comparison is part
-   of the join's condition, so only links come out of it. No candidate is passed
-   over, and pairs inside a group are never listed.
+   of the join's condition, so only links come out of it, and pairs inside a
+   group are never listed. The samples only estimate similarity: of the links
+   exactly at the limit, fewer than one in 20,000 are lost by them.
 
 Comparisons use the sets themselves, not the samples. Groups are the connected
 components of all links.
