@@ -42,12 +42,11 @@ def buckets_of(line: str, offsets: list[tuple[int, int]]) -> np.ndarray:
     parts two words; so a run reaches from its first word's start to its last one's end.
     """
     starts, stops = [a for a, _ in offsets], [b for _, b in offsets]
-    runs = [pair for n in range(LONGEST) for pair in zip(starts, stops[n:])]
-    if line.isascii():
-        data = line.encode()
-        codes = [crc32(data[a:b]) for a, b in runs]
-    else:
-        codes = [crc32(line[a:b].encode()) for a, b in runs]
+    data = line.encode()
+    if len(data) > len(line):  # offsets count characters; find the bytes where these begin
+        begins = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
+        starts, stops = begins[starts].tolist(), begins[stops].tolist()
+    codes = [crc32(data[a:b]) for n in range(LONGEST) for a, b in zip(starts, stops[n:])]
     return (np.array(codes, np.uint32) % BUCKETS).astype("<u2")
 
 
@@ -75,8 +74,7 @@ def hashed_features(docs: DataFrame) -> DataFrame:
 def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for buckets in batch.column("buckets"):
-            counts += np.bincount(np.frombuffer(buckets.as_py(), "<u2"), minlength=BUCKETS)
+        counts += np.bincount(np.frombuffer(b"".join(batch.column("buckets").to_pylist()), "<u2"), minlength=BUCKETS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"bucket": used, "n": counts[used]})
 
