@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 # First maximal run of ASCII digits; non-ASCII digits are not digits here.
 _FIRST_DIGIT_RUN = "[0-9]+"
 
-# Leading and trailing characters U+0000-U+0020 (what Java's String.trim removes).
-# \A and \z, unlike ^ and $, don't match beside a last line separator.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000-U+0020 (what Java's String.trim removes).
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
-# Skill separators: one ASCII punctuation mark with the ASCII whitespace
-# (space, tab, LF, VT, FF, CR) around it. \p{Punct} is the 32 marks
-# !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~ .
-PUNCT_SPLIT = r"[ \t\n\x0B\f\r]*\p{Punct}[ \t\n\x0B\f\r]*"
+# Skill separators: one mark with the ASCII whitespace (space, tab, LF, VT, FF, CR)
+# around it. A match begins where the last one ended or where no whitespace stands
+# before, so that a long run of blanks is scanned once and not from each of its places.
+_BLANK = r"[ \t\n\x0B\f\r]"
+_SPLIT = rf"(?:\G|(?<!{_BLANK})){_BLANK}*+%s{_BLANK}*+"
+
+# \p{Punct} is the 32 ASCII marks !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~ .
+PUNCT_SPLIT = _SPLIT % r"\p{Punct}"
 
 # The comma-only variant, which keeps names such as C++ and ASP.NET whole.
-COMMA_SPLIT = r"[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r]*"
+COMMA_SPLIT = _SPLIT % ","
 
 # A token is kept when it holds a character outside this whitespace set
 # (Java's notion of whitespace; no-break spaces U+00A0, U+2007, U+202F are text).
@@ -54,8 +57,7 @@ def skill_token_pieces(skills: str | Column = "skills", split_pattern: str = PUN
     at ``split_pattern``. Null gives an empty-string piece, which is blank.
     """
     text = F.lower(F.coalesce(_col(skills), F.lit("")))
-    text = F.regexp_replace(text, _EDGE_CONTROL, "")
-    return F.split(text, split_pattern)
+    return F.split(F.btrim(text, F.lit(_EDGE_CONTROL)), split_pattern)
 
 
 def is_kept_token(token: str | Column) -> Column:

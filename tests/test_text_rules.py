@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import COMMA_SPLIT, min_year, skill_tokens
+from hirelens.functions.text import COMMA_SPLIT, PUNCT_SPLIT, min_year, skill_tokens
 
 MIN_YEAR_CASES = [
     ("1-3 Yrs", "1"),
@@ -65,3 +68,21 @@ def test_token_expression_stays_in_jvm(spark):
     df = spark.createDataFrame([("a, b",)], "skills string").select(F.explode(skill_tokens("skills")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_splitting_equals_the_plain_rule(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(" \t\n,-;ab\x00\x1f") for _ in range(rng.randrange(14))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "skills string")
+    blank = " \t\n\x0b\f\r"
+    low = "".join(map(chr, range(33)))
+    for pattern, marks in ((PUNCT_SPLIT, "[,;-]"), (COMMA_SPLIT, ",")):
+        want = [[w for p in re.split(marks, t.strip(low)) if (w := p.strip(blank)).strip("\x1c\x1d\x1e\x1f" + blank)] for t in texts]
+        assert [r.t for r in df.select(skill_tokens("skills", pattern).alias("t")).collect()] == want
+
+
+def test_long_blank_runs_take_linear_time(spark):
+    # Were each place of a run tried as a start, this would take hours.
+    run = " " * 1_000_000
+    df = spark.createDataFrame([(f"{run}a{run}b,{run}c{run}",)], "skills string")
+    assert df.select(skill_tokens("skills").alias("t")).first().t == [f"a{run}b", "c"]
