@@ -31,7 +31,7 @@ KEY = ["key", "check"]
 
 def _line(line: Column) -> Column:
     """What is compared of a line: its characters without white space at the ends."""
-    return F.regexp_replace(line, r"\A\s+|\s+\z", "")
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
 def _lines(text: Column) -> Column:

@@ -64,3 +64,9 @@ def test_whole_table(spark, sf001):
     got = sorted((tuple(r) for r in cleaned_documents(spark, sf001).collect()), key=str)
     assert got == expected(docs)
     assert any(r[3] for r in got)
+
+
+def test_long_blank_runs_take_linear_time(spark):
+    text = f"one line{' ' * 1_000_000}and its end{' ' * 1_000_000}\n"
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    assert remove_boilerplate(docs).first().text == text
