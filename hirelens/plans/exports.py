@@ -3,18 +3,25 @@
 ``startup_load`` reads a folder of ``.csv`` files into the prepared table and
 keeps it: every raw row counts, repeated and incomplete ones too. Each page then
 takes that table: the skills, locations and titles bar charts, the company pie,
-the numbered table page, the summary and the cluster page.
+the numbered table page, the summary and the cluster page. ``publish_site``
+produces them all at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.text import skill_tokens
 from hirelens.operators import clustering, preview, profile, ranking
-from hirelens.schema import FIELDS, ROW_KEY
+from hirelens.schema import FIELDS, PREPARED_COLUMNS, ROW_KEY
+from hirelens.session import cut_lineage
 from hirelens.sources import csv_exports
 
+PAGE_FIELDS = {"locations": "location", "titles": "title", "companies": "company"}
+
 
 def export_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every data record of the folder: file_name, line_no, fields (all of them)."""
@@ -81,3 +88,38 @@ def clusters_page(prepared: DataFrame, k: int = 10) -> DataFrame:
     labelled = model.assign(head, keep=[ROW_KEY, *FIELDS, "min_year"])
     position = F.row_number().over(Window.orderBy(ROW_KEY)).cast("int")
     return labelled.select(position.alias("position"), "*")
+
+
+def label_counts(prepared: DataFrame) -> DataFrame:
+    """``(page, label, n)``: how often every skill, location, title and company occurs, in one pass over the postings."""
+    fields = [F.struct(F.lit(page).alias("page"), F.col(field).alias("label")) for page, field in PAGE_FIELDS.items()]
+    skills = F.transform(skill_tokens("skills"), lambda t: F.struct(F.lit("skills").alias("page"), t.alias("label")))
+    labels = prepared.select(F.inline(F.concat(F.array(*fields), skills)))
+    return labels.groupBy("page", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def site_pages(counts: DataFrame) -> DataFrame:
+    """``(page, position, label, n)`` of the pages that ``label_counts`` serves: three rankings, the company pie and the summary."""
+    pages = {page: counts.where(F.col("page") == page).select("label", "n") for page in ("skills", *PAGE_FIELDS)}
+    ready = {page: ranking.top_n(found, "label") for page, found in pages.items() if page != "companies"}
+    ready["companies"] = ranking.with_other(pages["companies"], "label")
+    of = lambda page: F.count_if(F.col("page") == page).alias(page)
+    # Every posting has one title, null included, so their counts add up to the number of postings.
+    rows = F.coalesce(F.sum(F.when(F.col("page") == "titles", F.col("n"))), F.lit(0)).alias("rows")
+    totals = counts.agg(rows, F.lit(len(PREPARED_COLUMNS)).alias("columns"), of("companies"), of("titles"), of("locations"), of("skills"))
+    ready["summary"] = profile.stack_metrics(totals, profile.SUMMARY_METRICS).toDF("position", "label", "n")
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(page).alias("page"), "position", "label", "n") for page, rows in ready.items()))
+
+
+def publish_site(prepared: DataFrame, output: str) -> DataFrame:
+    """Write the data of all pages below ``output``, a new folder for each publication, and return the table ``pages``.
+
+    ``pages`` holds the rankings, the pie and the summary, ``postings`` the table
+    page and ``clusters`` the cluster page. ``prepared`` is the table kept by
+    ``startup_load``; labels are counted once for all pages.
+    """
+    spark = prepared.sparkSession
+    site_pages(cut_lineage(label_counts(prepared))).coalesce(1).write.parquet(f"{output}/pages")
+    table_page(prepared).write.parquet(f"{output}/postings")
+    clusters_page(prepared).write.parquet(f"{output}/clusters")
+    return spark.read.parquet(f"{output}/pages")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import COMMA_SPLIT, min_year, skill_tokens
-from hirelens.operators import cleaning, preview, profile, ranking
+from hirelens.operators import bundles, cleaning, companies, preview, profile, ranking, similar
 from hirelens.operators.prepare import min_years_experience, prepare_postings, prepared_columns
 from hirelens.operators.skills import explode_skills, tokenize_skills
 from hirelens.sources.tables import read_feed, read_postings
@@ -483,3 +483,41 @@ def company_posting_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 COMPANY_POSTING_SHARES_SQL = _share_sql(COMPANIES_AND_OTHER_POSTINGS_SQL)
 
+
+# ---------------------------------------------------------------- relations
+def similar_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten other postings for each one that ask for much the same title and skills."""
+    return similar.similar_postings(read_postings(spark, folder))
+
+
+def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more skills that at least one posting in a hundred names together."""
+    return bundles.skill_bundles(read_postings(spark, folder))
+
+
+def company_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of an employer's name beside its preferred one, with their postings."""
+    return companies.company_spellings(read_postings(spark, folder))
+
+
+COMPANY_SPELLINGS_SQL = r"""
+WITH counts AS (SELECT company AS spelling, CAST(count(*) AS BIGINT) AS n FROM postings WHERE company IS NOT NULL GROUP BY company),
+folded AS (SELECT *, trim(regexp_replace(lower(strip_accents(spelling)),
+             '[\x09-\x0D\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g'), ' ') AS name FROM counts)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY name ORDER BY n DESC, spelling) AS company, n,
+       CAST(sum(n) OVER (PARTITION BY name) AS BIGINT) AS company_n
+FROM folded"""
+
+
+def company_size_at_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """How many postings its company had published before each newly arrived one."""
+    return companies.size_at_posting(read_feed(spark, folder), read_postings(spark, folder))
+
+
+COMPANY_SIZE_AT_POSTING_SQL = """
+WITH arrived AS (SELECT DISTINCT posting_id, company, posted_at FROM posting_feed),
+snapshot AS (SELECT company, count(*) AS n FROM postings GROUP BY company)
+SELECT posting_id, a.company, posted_at, CASE WHEN a.company IS NOT NULL AND posted_at IS NOT NULL THEN CAST(
+         count(posted_at) OVER (PARTITION BY a.company ORDER BY posted_at NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         - count(posted_at) OVER (PARTITION BY a.company, posted_at) + coalesce(s.n, 0) AS BIGINT) END AS earlier_n
+FROM arrived a LEFT JOIN snapshot s ON a.company = s.company"""

@@ -17,10 +17,10 @@ def write_clean_postings(spark: SparkSession, folder: str, output: str) -> DataF
     """Clean the snapshot (drop repeated, then incomplete rows), add min_year, write it.
 
     The duplicate comparison never uses posting_id. Cleaning the written
-    table again changes nothing. Returns the written table.
+    table again changes nothing. ``output`` must not exist yet. Returns the written table.
     """
     cleaned = clean_postings(read_postings(spark, folder)).withColumn("min_year", min_year("years_exp"))
-    cleaned.write.mode("overwrite").parquet(output)
+    cleaned.write.parquet(output)
     return spark.read.parquet(output)
 
 
