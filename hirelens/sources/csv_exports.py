@@ -17,8 +17,9 @@ The pipeline is split into table steps so each can be checked and reused:
 Parsing rule: fields split at commas outside quotes; a field that starts with
 a double quote runs to its closing quote, commas inside it are text and a
 doubled quote is one quote; an empty field and a quoted empty field are null;
-every other text is kept exactly. Blank lines are not records. The split is a
-single native regular expression per line, so parsing stays in the JVM.
+every other text is kept exactly. Blank lines are not records. Spark's CSV
+functions bind the posting fields; a native regular expression splits lines where
+all fields are wanted, however many there are.
 """
 
 from __future__ import annotations
@@ -147,12 +148,13 @@ def bind_fields(lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
     fields fails the job when it runs: the filter that drops header lines
     checks them.
     """
-    fields = split_fields("line")
     failure = F.raise_error(F.concat(F.lit(f"export header with fewer than {width} fields in "), "file_name"))
-    header = F.when(F.size(fields) < width, failure.cast("boolean")).otherwise(False)
+    header = F.when(F.size(split_fields("line")) < width, failure.cast("boolean")).otherwise(False)
     record = F.when(F.col("line_no") == 0, header).otherwise(~F.col("line").rlike(_BLANK))
-    named = [F.try_element_at("fields", F.lit(i + 1)).alias(f) for i, f in enumerate(FIELDS)]
-    return lines.where(record).select("file_name", "line_no", fields.alias("fields")).select("file_name", "line_no", *named)
+    schema = ", ".join(f"`{field}` string" for field in FIELDS)
+    fields = F.from_csv("line", schema, {"quote": '"', "escape": '"'})
+    parsed = lines.where(record).select("file_name", "line_no", fields.alias("fields"))
+    return parsed.select("file_name", "line_no", *(F.nullif(F.col("fields")[field], F.lit("")).alias(field) for field in FIELDS))
 
 
 def number_records(records: DataFrame) -> DataFrame:
