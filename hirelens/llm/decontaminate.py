@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelens.llm.storage import materialise, read_table, text_chunks
+from hirelens.llm.storage import materialise, read_table, temporary_tables, text_chunks
 from hirelens.llm.words import Words, shingles_of, words_of
 
 SHINGLE = 3  # words in a shingle; shorter windows are a single shingle
@@ -180,7 +180,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> Dat
 
     Every row with the doc_id of such a document goes, a null id counting as an id.
     """
-    bad = contamination(docs, items, width).where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
+    with temporary_tables(docs.sparkSession):
+        bad = contamination(docs, items, width).where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
+        bad = materialise(bad, "contaminated-documents", lasting=True)
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.storage import materialise, read_table
+from hirelens.llm.storage import materialise, read_table, temporary_tables
 from hirelens.operators.ordering import number_rows
 
 WEIGHTS = (5, 2, 1)
@@ -120,7 +120,9 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Options are those of ``mixture``. Documents without words are left out.
     """
-    taken = mixture(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), F.expr("sequence(1, copies)").alias("_copies"))
+    with temporary_tables(docs.sparkSession):
+        taken = mixture(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), F.expr("sequence(1, copies)").alias("_copies"))
+        taken = materialise(taken, "taken-documents", lasting=True)
     joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
     return joined.withColumn("_copy", F.explode("_copies")).select(*[docs[c] for c in docs.columns])
 

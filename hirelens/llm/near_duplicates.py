@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.storage import materialise, read_table, text_chunks
+from hirelens.llm.storage import materialise, read_table, temporary_tables, text_chunks
 from hirelens.llm.weighted_sets import Sets, consistent_samples, sets_of
 from hirelens.llm.words import mix
 
@@ -271,29 +271,42 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select("doc_id", text.alias("text")).withColumn("text_id", F.md5("text"))
-    common = common_shingles(texts.select("text"))
-    sampled = texts.select("text_id", "doc_id", "text").mapInArrow(
-        _sample(common), f"text_id string, doc_id {docs.schema['doc_id'].dataType.simpleString()}, bands array<long>, samples array<short>"
-    )
-    sampled = materialise(sampled, "samples")
-    distinct = materialise(sampled.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")), "distinct-texts")
-    groups = _text_groups(texts.select("text_id", "text"), distinct, common)
-    own = distinct.select("text_id", "first_id").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-    own = materialise(own, "text-groups")
-    classes = own.groupBy("group").agg(F.min("first_id").alias("class_id"))
-    named = own.join(classes, "group").select("text_id", "group", "class_id")
-    return sampled.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "text_id", "group", "class_id")
+    with temporary_tables(docs.sparkSession):
+        common = common_shingles(texts.select("text"))
+        sampled = texts.select("text_id", "doc_id", "text").mapInArrow(
+            _sample(common), f"text_id string, doc_id {docs.schema['doc_id'].dataType.simpleString()}, bands array<long>, samples array<short>"
+        )
+        sampled = materialise(sampled, "samples")
+        distinct = materialise(sampled.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")), "distinct-texts")
+        groups = _text_groups(texts.select("text_id", "text"), distinct, common)
+        own = distinct.select("text_id", "first_id").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+        own = materialise(own, "text-groups")
+        classes = own.groupBy("group").agg(F.min("first_id").alias("class_id"))
+        named = own.join(classes, "group").select("text_id", "group", "class_id")
+        return materialise(sampled.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "text_id", "group", "class_id"), "document-groups", lasting=True)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id; all columns stay."""
-    chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    counted = chosen.groupBy("group", "text_id", "class_id").agg(F.count(F.lit(1)).alias("rows"))
-    first = counted.groupBy(F.col("group").alias("_group")).agg(F.min(F.struct("text_id", "class_id", "rows")).alias("_first"))
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id; all columns stay.
+
+    The texts stay where they are as long as the keys of the documents that go are
+    few enough for Spark to broadcast.
+    """
+    with temporary_tables(docs.sparkSession):
+        rows = near_duplicates(docs).groupBy("group", "doc_id", "text_id", "class_id").agg(F.count(F.lit(1)).alias("rows"))
+        # Rows that share the smallest doc_id may have different texts; one of these is chosen.
+        first = rows.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("group").agg(F.min("text_id").alias("chosen"))
+        keys = rows.join(first, "group").select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), (F.col("text_id") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("class_id")), "rows")
+        keys = keys.toDF("_doc_id", "_text_id", "_chosen", "_rows")
+        gone = materialise(keys.where("NOT _chosen OR _rows > 1").select("_doc_id", "_text_id", "_chosen"), "repeated-documents", lasting=True)
     text_id = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
-    kept = docs.withColumn("_own_text_id", text_id).join(first, F.col("doc_id").eqNullSafe(F.col("_first.class_id")) & (F.col("_own_text_id") == F.col("_first.text_id")))
-    once = kept.where("_first.rows = 1").unionByName(kept.where("_first.rows > 1").dropDuplicates(["_group"]))
-    return once.select(*docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (text_id == F.col("_text_id"))
+    kept = docs.join(gone, same, "left_anti")
+    again = gone.where("_chosen")  # documents whose rows repeat exactly
+    if again.isEmpty():
+        return kept
+    once = docs.join(again, same).dropDuplicates(["_doc_id", "_text_id"])
+    return kept.unionByName(once.select(*docs.columns))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
