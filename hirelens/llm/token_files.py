@@ -43,7 +43,7 @@ FOOTER = struct.Struct("<IBI")
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in a file
 WORDS_KEPT = 800_000  # encoded words that a Python process remembers at once
 CHUNK = 16 << 20  # bytes of text encoded together
-_ENDINGS = ".,;:!?*#$%&"  # marks that form a token group of their own after a letter
+_ENDINGS = ".,;:!?*#$%&"  # marks that form a token group of their own after an ASCII letter
 _MARK = "\x01"  # a word of one id that stands between others
 
 
@@ -105,9 +105,13 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> str:
-        """The word without the marks that end it, if these form a token group of their own."""
+        """The word without the marks that end it, if these form a token group of their own.
+
+        Other letters may end in a combining mark once the vocabulary has lower-cased
+        them, which then belongs to the marks that follow.
+        """
         stem = word.rstrip(_ENDINGS)
-        return stem if stem and stem[-1].isalpha() and "<|" not in word else word
+        return stem if stem and stem[-1].isascii() and stem[-1].isalpha() and "<|" not in word else word
 
     def _ids_of(self, words: Sequence[str]) -> list[bytes]:
         seen = self._seen
