@@ -60,7 +60,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
 def mixture(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, repeats: int = REPEATS, seed: int = 0
 ) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target, copies.
+    """How often the mix takes each document: doc_id, size, source_size, target, copies, and its place in a queue.
+
+    The place is given by source and turn, the order in which that source's
+    documents are taken; ``alone`` is false if the document's rows name several sources.
 
     ``docs`` has doc_id, text and source; other columns are ignored. Size counts
     runs of characters other than ASCII white space; a null text has none. Rows
@@ -69,12 +72,16 @@ def mixture(
     shuffled by a hash of ``seed`` and doc_id, so a second run gives the same mix.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", words.alias("size")).groupBy("doc_id").agg(F.sum("size").alias("size"), F.min("source").alias("source"))
+    sized = docs.select("doc_id", "source", words.alias("size")).groupBy("doc_id").agg(
+        F.sum("size").alias("size"),
+        F.min("source").alias("source"),
+        (F.min("source").eqNullSafe(F.max("source")) & F.count("source").isin(F.lit(0), F.count(F.lit(1)))).alias("alone"),
+    )
     sized = materialise(sized.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id")), "document-sizes")
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
     sources = materialise(sources.withColumn("queue", F.monotonically_increasing_id()), "source-targets")
     named = sources.withColumnRenamed("source", "_source")
-    queued = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+    queued = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     queues = _ranges(queued, [F.col("queue"), F.col("turn"), F.col("doc_id")], "queues")
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +103,7 @@ def mixture(
             for k in range(repeats)
         ]
         copies = F.when(F.col("size") > 0, sum((t.cast("int") for t in in_time), F.lit(0))).otherwise(0)
-    return ended.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    return ended.select("doc_id", "size", "source_size", "target", copies.alias("copies"), "source", "turn", "alone")
 
 
 def _last_taken(times: DataFrame, budget: float) -> tuple[float, object] | None:
@@ -115,16 +122,29 @@ def _last_taken(times: DataFrame, budget: float) -> tuple[float, object] | None:
     return (found["finish"], found["doc_id"]) if found else None
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """``docs`` as the mix takes them: some left out, some repeated, with their own columns.
 
-    Options are those of ``mixture``. Documents without words are left out.
+    Options are those of ``mixture``. Documents without words are left out. A
+    source's documents are taken in turn up to a last one, so the last ones of all
+    sources decide about every document, and no text leaves its place. Only if
+    rows of one document name several sources are documents joined by id.
     """
     with temporary_tables(docs.sparkSession):
-        taken = mixture(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), F.expr("sequence(1, copies)").alias("_copies"))
-        taken = materialise(taken, "taken-documents", lasting=True)
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return joined.withColumn("_copy", F.explode("_copies")).select(*[docs[c] for c in docs.columns])
+        taken = materialise(mixture(docs, seed=seed, **options).where("copies > 0"), "taken-documents", lasting=True)
+        passes = taken.select(F.col("source").alias("_source"), F.explode(F.sequence(F.lit(1), "copies")).alias("pass"), F.struct("turn", "doc_id").alias("last"))
+        lasts = passes.groupBy("_source", "pass").agg(F.max("last").alias("last")).groupBy("_source").agg(F.collect_list("last").alias("_lasts"))
+        lasts = materialise(lasts, "last-documents", lasting=True)
+    if taken.where("NOT alone").isEmpty():
+        own = F.struct(F.xxhash64(F.lit(seed), docs["doc_id"]).alias("turn"), docs["doc_id"])
+        copies = F.size(F.filter("_lasts", lambda last: own <= last))
+        joined = docs.where(F.col("text").rlike(WORD)).join(lasts, F.col("source").eqNullSafe(F.col("_source")))
+    else:
+        named = taken.select(F.col("doc_id").alias("_doc_id"), F.col("copies").alias("_copies"))
+        copies = F.col("_copies")
+        joined = docs.join(named, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    repeated = joined.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    return repeated.select(*[docs[c] for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.slots import slot_filter
 from hirelens.llm.storage import materialise, read_table, temporary_tables, text_chunks
 from hirelens.llm.weighted_sets import Sets, consistent_samples, sets_of
 from hirelens.llm.words import mix
@@ -289,8 +290,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id; all columns stay.
 
-    The texts stay where they are as long as the keys of the documents that go are
-    few enough for Spark to broadcast.
+    Only documents that may go are joined with the list of those that do; all other
+    texts stay where they are.
     """
     with temporary_tables(docs.sparkSession):
         rows = near_duplicates(docs).groupBy("group", "doc_id", "text_id", "class_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -300,12 +301,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         keys = keys.toDF("_doc_id", "_text_id", "_chosen", "_rows")
         gone = materialise(keys.where("NOT _chosen OR _rows > 1").select("_doc_id", "_text_id", "_chosen"), "repeated-documents", lasting=True)
     text_id = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
+    listed = slot_filter(gone.select("_doc_id"))(F.col("doc_id"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (text_id == F.col("_text_id"))
-    kept = docs.join(gone, same, "left_anti")
+    kept = docs.where(~listed).unionByName(docs.where(listed).join(gone, same, "left_anti"))
     again = gone.where("_chosen")  # documents whose rows repeat exactly
     if again.isEmpty():
         return kept
-    once = docs.join(again, same).dropDuplicates(["_doc_id", "_text_id"])
+    once = docs.where(listed).join(again, same).dropDuplicates(["_doc_id", "_text_id"])
     return kept.unionByName(once.select(*docs.columns))
 
 

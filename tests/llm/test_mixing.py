@@ -70,3 +70,13 @@ def test_repeated_ids_and_empty_tables(spark):
     assert rows == {1: 4, 2: 1}
     assert mixture(spark.createDataFrame([], schema)).count() == 0
     assert mix(spark.createDataFrame([(1, None, None), (2, "", "x")], schema)).count() == 0
+
+
+def test_documents_with_rows_of_several_sources(spark):
+    docs = [(i // 2, "w " * (i % 5 + 1), "ab"[i % 2]) for i in range(200)] + [(500, "w", None), (500, "w", "a")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    taken = {r.doc_id: r.copies for r in mixture(df).collect()}
+    copies = defaultdict(int)
+    for r in mix(df).collect():
+        copies[r.doc_id] += 1
+    assert copies == {d: 2 * n for d, n in taken.items() if n}
