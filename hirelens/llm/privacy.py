@@ -8,7 +8,8 @@ that a span with given votes is real. A logistic classifier over votes, kind and
 shape is trained on these probabilities and decides.
 
 Spans of the kinds in BASE that pass their exact checks are always kept; the
-classifier decides on the others.
+classifier decides on the others, of which it only sees those that at least one
+labeler votes for: capital letters alone don't make a name.
 
 Everything that touches texts or spans is a column expression. Only counts of
 vote patterns, whose number is bounded, reach Spark's driver for the fit.
@@ -46,17 +47,32 @@ FORMS = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
     "phone": r"^\+[1-9]",
     "secret": r"^(?=.*[0-9])(?=.*[A-Za-z])(?!.*[-/_].*[-/_]).{24,}$",
-    "name": r"^\S{2,} \S{2,}",
 }
-# Gazetteers: endings of addresses, calling codes, prefixes of keys, and given names.
+# Capitalised phrases that aren't people: a word twice, function words, and words that end the names of things.
+NO_NAME = (
+    r"(?<!\p{L})(\p{L}+) (?:\p{L}+ )?\1(?!\p{L})"
+    r"|(?<!\p{L})(?:An|And|As|At|But|By|For|From|He|How|If|In|Is|It|Not|Of|On|Or|She|That|The|They|This|To|We|What|When|Where|Who|Why|With|You"
+    r"|Das|Der|Die|Ein|Eine|Ist|Mit|Und|Von|Zu|Des|Est|Et|La|Le|Les|Une|El|Las|Los|Una)(?!\p{L})"
+    r"|(?<!\p{L})(?:Act|Agreement|Airport|Association|Avenue|Bank|Bridge|Church|City|College|Commons|Company|Corporation|Council|County|Court|Department"
+    r"|Foundation|Government|Group|Hospital|House|Institute|Island|Library|License|Licence|Ministry|Museum|Ocean|Office|Party|Policy"
+    r"|Public|Republic|River|Road|School|Sea|Services?|Society|Software|Square|States?|Street|Terms|Union|University|Version|War)(?!\p{L})"
+)
+# Gazetteers: endings of addresses, calling codes and prefixes of keys.
 LISTED = {
     "email": r"\.(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|nl|pl|ch|at|br|mx|jp|cn|in|au|ca)$",
     "ip": r"^(?:10|192\.168|172\.(?:1[6-9]|2[0-9]|3[01]))\.",
     "card": r"^(?:4[0-9]{3}|5[1-5][0-9]{2}|3[47][0-9]{2}|6011)",
     "phone": r"^\+(?:1|7|20|27|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
     "secret": r"^(?:AKIA|ghp_|sk-|xox|eyJ|AIza)|^[0-9a-f]{32}$|^[0-9a-f]{40}$|^[0-9a-f]{64}$",
-    "name": r"^(?:Ahmed|Alice|Ana|Anna|Carlos|Claire|David|Elena|Emma|Fatima|Hans|Ivan|Jack|James|Jane|Jean|John|Jose|Juan|Julia|Karl|Laura|Li|Lucas|Maria|Marie|Mary|Michael|Mohamed|Nina|Omar|Paul|Peter|Pierre|Robert|Sara|Sarah|Sofia|Thomas|Wei) ",
 }
+# Frequent given names, where the caller has no larger table of them.
+GIVEN_NAMES = (
+    "Ahmed Aisha Alexander Ali Alice Amina Ana Anders Andrea Andrew Anna Antonio Barbara Ben Carlos Carmen Charles Chen Christian Claire "
+    "Daniel David Elena Elizabeth Emily Emma Eva Fatima Francesco Frank George Giulia Hannah Hans Hassan Helen Henry Ibrahim Ines Ivan "
+    "Jack James Jan Jane Jean Jennifer John Jorge Jose Joseph Juan Julia Karen Karl Katarina Khaled Laura Layla Li Linda Lisa Louis Lucas "
+    "Lucia Luis Manuel Maria Marie Mark Martin Mary Matthew Michael Miguel Mohamed Mona Nancy Nina Noah Nour Olga Oliver Omar Pablo Patricia "
+    "Paul Pedro Peter Pierre Priya Rachel Rahul Richard Robert Sara Sarah Simon Sofia Sophie Stefan Susan Thomas Wei William Yusuf"
+).split()
 # Words that announce a kind, at most 40 characters before it.
 CUES = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|correo|courriel)\b",
@@ -99,17 +115,23 @@ def _found(kind: str, text: Column) -> Column:
     return F.when(text.rlike(NEEDS[kind]), each).otherwise(F.array().cast("array<struct<kind:string,span:string,gap:int,before:string>>"))
 
 
-def candidate_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Document rows (row, doc_id), and candidates: row, kind, span, before, start, stop, base.
+def candidate_spans(docs: DataFrame, given_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Document rows (row, doc_id), and candidates: row, kind, span, before, start, stop, base, given.
 
     Places count code points from 0; ``stop`` is the first after the span.
+    ``given`` tells names that begin with one of ``given_names`` (column name).
     """
+    first = given_names.select(F.col("name").cast("string").alias("first")).distinct().withColumn("given", F.lit(True))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     matches = docs.select("doc_id", text.alias("text")).select("doc_id", *[_found(k, F.col("text")).alias(f"found_{k}") for k in KINDS])
     rows = materialise(matches.withColumn("row", F.monotonically_increasing_id()), "span-candidates")
     each = None
     for kind in KINDS:
         one = rows.select("row", F.posexplode(f"found_{kind}").alias("n", "found")).select("row", "n", "found.*")
+        if kind == "name":
+            one = one.withColumn("first", F.substring_index("span", " ", 1)).join(first, "first", "left").drop("first")
+        else:
+            one = one.withColumn("given", F.lit(False))
         each = one if each is None else each.unionByName(one)
     so_far = Window.partitionBy("row", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     stop = F.sum(F.col("gap") + F.length("span")).over(so_far)
@@ -117,7 +139,7 @@ def candidate_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     base = F.lit(False)
     for kind in BASE:
         base = F.when(F.col("kind") == kind, _passes(kind, F.col("span"))).otherwise(base)
-    return rows.select("row", "doc_id"), placed.select("row", "kind", "span", "before", "start", "stop", base.alias("base"))
+    return rows.select("row", "doc_id"), placed.select("row", "kind", "span", "before", "start", "stop", base.alias("base"), F.coalesce("given", F.lit(False)).alias("given"))
 
 
 def _by_kind(patterns: dict[str, str], text: Column) -> Column:
@@ -129,11 +151,12 @@ def _by_kind(patterns: dict[str, str], text: Column) -> Column:
 
 def cast_votes(spans: DataFrame) -> DataFrame:
     """Add a column for each labeler: 1 for real data, -1 against, 0 to abstain; and the span's shape."""
-    span = F.col("span")
+    span, name = F.col("span"), F.col("kind") == "name"
+    # Any two capitalised words have the form of a name, so that says nothing for one.
     return spans.select(
         "*",
-        F.when(_by_kind(FORMS, span), 1).otherwise(-1).alias("form"),
-        F.when(_by_kind(LISTED, span), 1).otherwise(0).alias("listed"),
+        F.when(name, F.when(span.rlike(NO_NAME), -1).otherwise(0)).when(_by_kind(FORMS, span), 1).otherwise(-1).alias("form"),
+        F.when(F.col("given") | _by_kind(LISTED, span), 1).otherwise(0).alias("listed"),
         F.when(_by_kind(CUES, F.col("before")), 1).otherwise(0).alias("cue"),
         F.when(span.rlike(FILLER), -1).otherwise(0).alias("filler"),
         F.least(F.floor(F.length("span") / 8), F.lit(7)).cast("int").alias("size"),
@@ -192,20 +215,27 @@ def train_classifier(voted: DataFrame) -> list[float]:
     return weights.tolist()
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
+def personal_data(docs: DataFrame, given_names: DataFrame | None = None) -> DataFrame:
     """Personal data of each document row: doc_id and spans, an array of (start, kind, stop, base, probability).
 
     ``docs`` has doc_id and text; other columns are ignored, a null text is
     empty, and rows that repeat a doc_id are documents of their own. Spans are
     in order of their start, then of KINDS; places count code points from 0.
+
+    ``given_names`` (column name) is the gazetteer of names of people; the built-in
+    one holds the most frequent ones only. A person is found if the name begins
+    with one of them or if the words before announce it.
     """
-    rows, spans = candidate_spans(docs)
+    if given_names is None:
+        given_names = docs.sparkSession.createDataFrame([(n,) for n in GIVEN_NAMES], "name string")
+    rows, spans = candidate_spans(docs, given_names)
     voted = materialise(cast_votes(spans), "span-votes")
     strength = F.lit(0.0)
     for weight, value in zip(train_classifier(voted), _inputs()):
         strength = strength + F.lit(float(weight)) * value
     probability = 1 / (1 + F.exp(-strength))
-    chosen = voted.withColumn("probability", probability).where(F.col("base") | (~F.col("kind").isin(*BASE) & (F.col("probability") >= ACCEPT)))
+    added = ~F.col("kind").isin(*BASE) & (F.greatest(*LABELERS) > 0) & (F.col("probability") >= ACCEPT)
+    chosen = voted.withColumn("probability", probability).where(F.col("base") | added)
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     item = F.struct("start", order.alias("order"), "kind", "stop", "base", "probability")
     listed = chosen.groupBy("row").agg(F.sort_array(F.collect_list(item)).alias("spans"))

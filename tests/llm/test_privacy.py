@@ -64,6 +64,28 @@ def test_votes_add_secrets_but_not_long_words(spark):
     assert not any(found[100 + i] for i in range(200))
 
 
+def test_names_of_people_but_not_of_things(spark):
+    # Made-up people; each line says which phrase is a person.
+    rng = random.Random(7)
+    given, family = ["Maria", "Omar", "Peter", "Zelda"], ["Quillfeather", "Ashgrove", "Dunmoor", "Élan"]
+    person = lambda: f"{rng.choice(given)} {rng.choice(family)}"
+    lines = [("so it was {} who wrote", True), ("yours, signed {}", True), ("my name is {} and", True), ("dear {}, thanks", True)]
+    things = ["Apache License", "General Public License", "And And And", "Orre Orre Orre", "The Maria", "Old Harbour", "Maria Street", "Paul Paul", "Stteen Erachtz"]
+    docs, want = [], []
+    for i in range(300):
+        line, name = rng.choice(lines)[0], person()
+        start = len(line.split("{}")[0])
+        text = f"{line.format(name)}; under the {rng.choice(things)}, as agreed"
+        docs.append((i, text))
+        want.append({(start, start + len(name))} if not (name.startswith("Zelda") and line.startswith("so")) else set())
+    rows = personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    names = {r.doc_id: {(s.start, s.stop) for s in r.spans if s.kind == "name"} for r in rows}
+    assert names == dict(enumerate(want))
+    more = spark.createDataFrame([("Zelda",), ("Zelda",), (None,)], "name string")
+    rows = personal_data(spark.createDataFrame([(1, "so it was Zelda Dunmoor who wrote")], "doc_id long, text string"), more).collect()
+    assert [(s.kind, s.start, s.stop) for s in rows[0].spans] == [("name", 10, 23)]
+
+
 def test_reliable_labelers_outvote_others():
     rng = random.Random(8)
     counts, truth = {}, {}
