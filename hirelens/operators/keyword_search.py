@@ -29,9 +29,9 @@ def write_index(postings: DataFrame, folder: str) -> None:
     """Write the word index of title and skills: tables ``words`` and ``totals`` in ``folder``."""
     found = postings.select(ROW_KEY, F.concat(words("title"), words("skills")).alias("words")).withColumn("length", F.size("words").cast("long"))
     each = found.select(ROW_KEY, "length", F.explode("words").alias("word"))
-    # Grouping by posting first keeps a common word spread over all tasks.
-    counted = each.groupBy(ROW_KEY, "word", "length").agg(F.count(F.lit(1)).alias("n"))
-    counted.repartitionByRange("word", ROW_KEY).sortWithinPartitions("word", ROW_KEY).write.parquet(f"{folder}/words")
+    # Ranges of word and posting spread a common word over many tasks, and the count needs no other shuffle.
+    counted = each.repartitionByRange("word", ROW_KEY).groupBy("word", ROW_KEY, "length").agg(F.count(F.lit(1)).alias("n"))
+    counted.sortWithinPartitions("word", ROW_KEY).write.parquet(f"{folder}/words")
     found.agg(F.count(F.lit(1)).alias("postings"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/totals")
 
 
