@@ -128,9 +128,9 @@ def _with_features(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _with_scores(ranker: Ranker) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "_text", CHUNK):
-            scores = pa.array(ranker.scores(text_features(batch.column("_text"))))
-            yield batch.drop_columns(["_text"]).append_column("score", scores)
+        for batch in text_chunks(batches, "text", CHUNK):
+            scores = pa.array(ranker.scores(text_features(batch.column("text"))))
+            yield batch.drop_columns(["text"]).append_column("score", scores)
 
     return score
 
@@ -158,7 +158,7 @@ def score_quality(docs: DataFrame, ranker: Ranker) -> DataFrame:
     A null text is scored as an empty one. A column named score is replaced.
     """
     rest = docs.drop("score", "text")
-    rows = docs.select(*[docs[c] for c in rest.columns], docs["text"].cast("string").cast("binary").alias("_text"))
+    rows = docs.select(*[docs[c] for c in rest.columns], docs["text"].cast("string").cast("binary").alias("text"))
     return rows.mapInArrow(_with_scores(ranker), rest.schema.add("score", "double"))
 
 

@@ -33,7 +33,7 @@ def test_odd_rows_keep_their_columns(spark):
     ids = [r.doc_id for r in kept.collect()]
     assert {i for i in range(80) if i % 2} | {102} <= set(ids) and not {i for i in range(80) if i % 2 == 0} & set(ids)
     assert ids.count(1) == 2
-    assert score_quality(df.drop("_text"), ranker).where("score between 0 and 1").count() == 85
+    assert score_quality(df, ranker).where("score between 0 and 1").count() == 85
 
 
 def test_without_preferences_all_documents_are_at_the_threshold(spark):
