@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -38,3 +39,11 @@ def test_whole_table(spark, sf0001):
     sets = [set(r.t) for r in postings.select(skill_tokens("skills", COMMA_SPLIT).alias("t")).collect()]
     want = expected([{t for t in s} for s in sets], share=0.02)
     assert sorted(tuple(r) for r in skill_bundles(postings, share=0.02).collect()) == want
+
+
+def test_long_lists_of_common_skills(spark):
+    rng = random.Random(5)
+    sets = [set(rng.sample([f"s{i}" for i in range(60)], 48)) for _ in range(200)]
+    df = spark.createDataFrame([(", ".join(s),) for s in sets], "skills string").repartition(3)
+    want = expected(sets, share=0.56)
+    assert want and sorted(tuple(r) for r in skill_bundles(df, share=0.56).collect()) == want
