@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirelens.schema import ROW_KEY
 
 MATCHES = 10
+TOGETHER = 500_000  # words of postings that one task sorts into the index
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 _WORD = r"[\p{L}\p{M}\p{N}]++"
@@ -28,11 +29,13 @@ def words(text: str | Column) -> Column:
 def write_index(postings: DataFrame, folder: str) -> None:
     """Write the word index of title and skills: tables ``words`` and ``totals`` in ``folder``."""
     found = postings.select(ROW_KEY, F.concat(words("title"), words("skills")).alias("words")).withColumn("length", F.size("words").cast("long"))
+    found.agg(F.count(F.lit(1)).alias("postings"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/totals")
+    totals = postings.sparkSession.read.parquet(f"{folder}/totals").first()
+    parts = int(totals.postings * (totals.mean_length or 0) / TOGETHER) + 1
     each = found.select(ROW_KEY, "length", F.explode("words").alias("word"))
     # Ranges of word and posting spread a common word over many tasks, and the count needs no other shuffle.
-    counted = each.repartitionByRange("word", ROW_KEY).groupBy("word", ROW_KEY, "length").agg(F.count(F.lit(1)).alias("n"))
+    counted = each.repartitionByRange(parts, "word", ROW_KEY).groupBy("word", ROW_KEY, "length").agg(F.count(F.lit(1)).alias("n"))
     counted.sortWithinPartitions("word", ROW_KEY).write.parquet(f"{folder}/words")
-    found.agg(F.count(F.lit(1)).alias("postings"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/totals")
 
 
 def search(spark: SparkSession, folder: str, searches: list[str], most: int = MATCHES) -> DataFrame:

@@ -52,3 +52,11 @@ def test_no_postings(spark):
     index = tempfile.mkdtemp(prefix="run-")
     write_index(spark.createDataFrame([], SCHEMA), index)
     assert search(spark, index, ["sql"]).count() == 0
+
+
+def test_tasks_sort_few_words_each(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(keyword_search, "TOGETHER", 100)
+    postings = spark.createDataFrame([(i, "a b", f"c{i}, d") for i in range(200)], "posting_id long, title string, skills string")
+    keyword_search.write_index(postings, f"{tmp_path}/index")
+    files = [r.n for r in spark.read.parquet(f"{tmp_path}/index/words").groupBy("_metadata.file_path").agg({"*": "count"}).toDF("file", "n").collect()]
+    assert sum(files) == 800 and max(files) < 400
