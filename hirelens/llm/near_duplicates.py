@@ -3,8 +3,10 @@
 A text is a set of five-word shingles weighted by TF-IDF, and two texts are near
 duplicates if the weighted Jaccard similarity of their sets is 0.8 or more.
 
-1. Equal texts are one text from here on; hot groups of copies collapse while
-   partial results are combined.
+1. The documents of every shingle are counted. A text whose shingles mostly stand
+   in no other document has no near duplicate and takes no further part. Equal
+   texts are one text from here on; hot groups of copies collapse while partial
+   results are combined.
 2. Improved consistent weighted sampling gives each text BANDS x ROWS samples.
    Texts that agree in all samples of a band share a bucket and are candidates.
 3. Each bucket's text with the most neighbours is its leader. Every other text
@@ -18,10 +20,10 @@ duplicates if the weighted Jaccard similarity of their sets is 0.8 or more.
 Comparisons use the sets themselves, not the samples. Groups are the connected
 components of all links.
 
-Shingles in up to one document of twenty weigh the same, and commoner ones less,
-down to half. An ordinary IDF would weigh the few phrases that set a copy apart
-many times more than those it shares with its group, the more the larger the
-group is, and so miss the largest groups.
+The IDF of a shingle in d of n documents is log(n / d) + log(n), divided by its
+largest value: 1 for a shingle of one document, half of that for one of all. The
+added term smooths it as usual, so that the few phrases that set a copy apart
+don't outweigh those that it shares with a large group.
 """
 
 from __future__ import annotations
@@ -30,85 +32,112 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.slots import slot_filter
 from hirelens.llm.storage import materialise, read_table, temporary_tables, text_chunks
 from hirelens.llm.weighted_sets import Sets, consistent_samples, sets_of
-from hirelens.llm.words import mix
+from hirelens.llm.words import bytes_of, mix
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6  # texts at the limit share a bucket with probability 0.998
 LEEWAY = 0.15  # samples estimate similarity with a standard deviation of 0.037 at the limit
-COMMON = 20  # shingles in more than one document of this many weigh less
-SLOTS = 1 << 24
 UNIT = float(1 << 24)  # weight 1 in a unit
 CHUNK = 2 << 20
-COUNTED = 400  # documents whose shingles are counted together, at least
+PART = 1 << 20  # shingles whose document frequencies are counted together, about
+WORD_BYTES = 6  # in running text, about
 
 Batches = Iterable[pa.RecordBatch]
-Weights = tuple[np.ndarray, np.ndarray]
 
 
-def _frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Shingles in at least one of 2 * COMMON documents of a stretch, with their document counts there."""
-    held: list[np.ndarray] = []
-    docs = 0
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary value for each stretch of ``values`` between two bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def report() -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= docs / (2 * COMMON)
-        return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "docs": counts[often].astype(np.int64)})
 
-    for batch in text_chunks(batches, "text", CHUNK):
-        held.append(sets_of(batch.column("text")).elements)
-        docs += batch.num_rows
-        if docs >= COUNTED:
-            yield report()
-            held, docs = [], 0
-    yield report()
-
-
-def _count(candidates: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(candidates), np.int64)
-        for batch in text_chunks(batches, "text", CHUNK):
-            found = sets_of(batch.column("text")).elements
-            at = np.minimum(np.searchsorted(candidates, found), len(candidates) - 1)
-            totals += np.bincount(at[candidates[at] == found], minlength=len(candidates))
-        yield pa.RecordBatch.from_pydict({"shingle": candidates.view(np.int64), "docs": totals})
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    raw, bounds = bytes_of(pa.concat_arrays(column.chunks))
+    return raw.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def _shingles(parts: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """The shingles of each block of texts, a row for each part of the range of hashes."""
+
+    def split(batches: Batches) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        small = (batch.slice(i, 1 << 16) for batch in batches for i in range(0, batch.num_rows, 1 << 16))
+        for batch in text_chunks(small, "text", CHUNK):
+            sets = sets_of(batch.column("text"))
+            owners = np.repeat(np.arange(batch.num_rows, dtype=np.uint16), np.diff(sets.bounds))
+            part = ((sets.elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            bounds, rest = np.append(starts, len(order)), [None] * (len(found) - 1)
+            totals = np.add.reduceat(sets.counts, sets.bounds[:-1])
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": pa.array(np.full(len(found), block)),
+                    "part": pa.array(found.astype(np.int64)),
+                    "owners": _packed(owners[order], bounds),
+                    "shingles": _packed(sets.elements[order].astype(np.uint32), bounds),
+                    "text_ids": pa.array([batch.column("text_id").to_pylist(), *rest], pa.list_(pa.string())),
+                    "totals": pa.array([totals.tolist(), *rest], pa.list_(pa.int64())),
+                }
+            )
+            block += 1
+
+    return split
+
+
+def _frequencies(docs: int) -> Callable[[pa.Table], pa.Table]:
+    """Replace the shingles of one part by the logarithms of their document frequencies, 0 for 1 and 65,535 for all."""
+
+    def count(part: pa.Table) -> pa.Table:
+        shingles, bounds = _unpacked(part["shingles"], np.uint32)
+        _, at, found = np.unique(shingles, return_inverse=True, return_counts=True)
+        logs = np.log(np.minimum(found, docs)) / np.log(max(docs, 2)) * 65_535
+        return part.drop_columns(["shingles"]).append_column("logs", _packed(np.rint(logs).astype(np.uint16)[at], bounds))
 
     return count
 
 
-def common_shingles(texts: DataFrame) -> Weights:
-    """Shingles that weigh less than others, in ascending order, and their weights.
+def _shared_texts(block: pa.Table) -> pa.Table:
+    """Texts of a block that may have near duplicates, with the logarithms for their shingles in ascending order."""
+    block = block.sort_by("part")
+    owners, logs = _unpacked(block["owners"], np.uint16)[0], _unpacked(block["logs"], np.uint16)[0]
+    order = np.argsort(owners, kind="stable")
+    owners, logs = owners[order], logs[order]
+    ids, totals = block["text_ids"][0].values, block["totals"][0].values.to_numpy()
+    own = np.bincount(owners[logs == 0], minlength=len(ids))  # shingles that no other document has
+    table = pa.table({"text_id": ids, "logs": _packed(logs, np.searchsorted(owners, np.arange(len(ids) + 1)))})
+    return table.filter(pa.array(own <= (1 - SIMILARITY) * totals + 1e-6))
+
 
-    Documents are counted in stretches first. A shingle in one of COMMON
-    documents is in one of 2 * COMMON in enough stretches to add up to as much
-    altogether; these candidates, at most 2 * COMMON times the mean number of
-    shingles in a document, are then counted exactly.
+def weighted_texts(texts: DataFrame) -> DataFrame:
+    """The distinct texts that may have near duplicates: text_id, text and ``logs``, from which ``_rarity`` takes the IDF.
+
+    Every shingle's document frequency is counted. Shingles are dealt by their
+    hashes to parts of about PART, each counted by one task, and the counts go
+    back to the block of texts that they came from. A part tells shingles apart by 32 bits,
+    so one in 4,000 is counted together with another. A text with more than a
+    fifth of its weight in shingles of its own can't be similar to any other.
     """
-    n = texts.count()
-    near = texts.mapInArrow(_frequent, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= n / (2 * COMMON))
-    candidates = np.sort(near.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
-    if not len(candidates):
-        return candidates, np.zeros(0, np.float32)
-    exact = texts.mapInArrow(_count(candidates), "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    rows = exact.where(F.col("docs") > n / COMMON).toPandas()
-    found = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    weights = 1 - np.log(COMMON * rows["docs"].to_numpy(float) / n) / np.log(COMMON) / 2
-    order = np.argsort(found)
-    return found[order], weights[order].astype(np.float32)
-
-
-def _rarity(sets: Sets, common: Weights) -> np.ndarray:
-    """The inverse document frequency of each element: 1, or less for common shingles."""
-    if not len(common[0]):
-        return np.ones(len(sets.elements), np.float32)
-    at = np.minimum(np.searchsorted(common[0], sets.elements), len(common[0]) - 1)
-    return np.where(common[0][at] == sets.elements, common[1][at], np.float32(1))
+    docs, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    sent = "block long, part long, owners binary, shingles binary, text_ids array<string>, totals array<long>"
+    counted = "block long, part long, owners binary, text_ids array<string>, totals array<long>, logs binary"
+    shingles = texts.select("text_id", "text").mapInArrow(_shingles(size // (WORD_BYTES * PART) + 1), sent)
+    shared = shingles.groupBy("part").applyInArrow(_frequencies(docs), counted).groupBy("block").applyInArrow(_shared_texts, "text_id string, logs binary")
+    shared = materialise(shared.groupBy("text_id").agg(F.first("logs").alias("logs")), "document-frequencies")
+    listed = texts.where(slot_filter(shared.select("text_id"))(F.col("text_id")))
+    return materialise(listed.groupBy("text_id").agg(F.first("text").alias("text")).join(shared, "text_id"), "shared-texts")
+
+
+def _rarity(batch: pa.RecordBatch) -> np.ndarray:
+    """The inverse document frequency of each element: 1 for a shingle of one document, 1/2 for one of all."""
+    return 1 - bytes_of(batch.column("logs"))[0].view(np.uint16).astype(np.float32) / np.float32(2 * 65_535)
 
 
 def _units(sets: Sets, rarity: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -135,44 +164,32 @@ def _lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def _sample(common: Weights) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
-        factors = np.cumprod(np.full(ROWS, 0xC2B2AE3D27D4EB4F, np.uint64))
-        for batch in text_chunks(batches, "text", CHUNK):
-            sets = sets_of(batch.column("text"))
-            samples = consistent_samples(sets, np.log(sets.counts * _rarity(sets, common)), BANDS * ROWS)
-            bands = (samples.reshape(-1, BANDS, ROWS).astype(np.uint64) * factors).sum(axis=2, dtype=np.uint64)
-            short = (samples ^ (samples >> np.uint32(16))).astype(np.uint16).view(np.int16)
-            yield batch.drop_columns(["text"]).append_column("bands", _lists(bands.view(np.int64))).append_column("samples", _lists(short))
-
-    return sample
-
-
-def _slot(text_id) -> F.Column:
-    return F.conv(F.substring(text_id, 1, 6), 16, 10).cast("int")
+def _sample(batches: Batches) -> Iterator[pa.RecordBatch]:
+    factors = np.cumprod(np.full(ROWS, 0xC2B2AE3D27D4EB4F, np.uint64))
+    for batch in text_chunks(batches, "text", CHUNK):
+        sets = sets_of(batch.column("text"))
+        samples = consistent_samples(sets, np.log(sets.counts * _rarity(batch)), BANDS * ROWS)
+        bands = (samples.reshape(-1, BANDS, ROWS).astype(np.uint64) * factors).sum(axis=2, dtype=np.uint64)
+        short = (samples ^ (samples >> np.uint32(16))).astype(np.uint16).view(np.int16)
+        yield batch.select(["text_id"]).append_column("bands", _lists(bands.view(np.int64))).append_column("samples", _lists(short))
 
 
-def _elements(common: Weights, wanted) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    def elements(batches: Batches) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(wanted.value).view(bool)
-        for batch in text_chunks((b.filter(pa.array(table[b.column("slot").to_numpy()])) for b in batches), "text", CHUNK):
-            sets = sets_of(batch.column("text"))
-            rarity = _rarity(sets, common)
-            weights = sets.counts.astype(np.float32) * rarity
-            plain, frequent = _units(sets, rarity)
-            halves = (sets.elements >> np.uint64(32)).astype(np.uint32)  # enough to tell the elements of two texts apart
-            spans = list(zip(sets.bounds[:-1].tolist(), sets.bounds[1:].tolist()))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "text_id": batch.column("text_id"),
-                    "elements": pa.array([halves[a:b].tobytes() for a, b in spans], pa.binary()),
-                    "weights": pa.array([weights[a:b].tobytes() for a, b in spans], pa.binary()),
-                    "plain": plain,
-                    "common": frequent,
-                }
-            )
-
-    return elements
+def _elements(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches, "text", CHUNK):
+        sets = sets_of(batch.column("text"))
+        rarity = _rarity(batch)
+        weights = sets.counts.astype(np.float32) * rarity
+        plain, frequent = _units(sets, rarity)
+        halves = (sets.elements >> np.uint64(32)).astype(np.uint32)  # enough to tell the elements of two texts apart
+        yield pa.RecordBatch.from_pydict(
+            {
+                "text_id": batch.column("text_id"),
+                "elements": _packed(halves, sets.bounds),
+                "weights": _packed(weights, sets.bounds),
+                "plain": plain,
+                "common": frequent,
+            }
+        )
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -221,19 +238,15 @@ def _weight(units: F.Column) -> F.Column:
     return F.aggregate(units, F.lit(0.0), lambda total, unit: total + unit.bitwiseAND(F.lit(0xFFFFFFFF)) / UNIT)
 
 
-def _text_groups(texts: DataFrame, sampled: DataFrame, common: Weights) -> DataFrame:
+def _text_groups(texts: DataFrame, sampled: DataFrame) -> DataFrame:
     """text_id and group of all texts that have a near duplicate other than equal texts."""
-    spark = texts.sparkSession
     bucket = ["band", "key"]
     placed = sampled.select("text_id", F.posexplode("bands").alias("band", "key"))
     sizes = placed.groupBy(bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialise(placed.join(sizes, bucket), "shared-buckets")
     known = shared.groupBy("text_id").agg(F.sum("size").alias("neighbours"))
-    slots = np.zeros(SLOTS, bool)
-    slots[known.select(_slot("text_id").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(slots))
-    sets = texts.withColumn("slot", _slot("text_id")).mapInArrow(_elements(common, wanted), "text_id string, elements binary, weights binary, plain array<int>, common array<long>")
-    sets = materialise(sets.join(known.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"]), "phrase-sets")
+    sets = texts.join(known.select("text_id"), "text_id", "left_semi").mapInArrow(_elements, "text_id string, elements binary, weights binary, plain array<int>, common array<long>")
+    sets = materialise(sets, "phrase-sets")
 
     ranked = shared.join(known, "text_id")
     leaders = ranked.groupBy(bucket).agg(F.max(F.struct("neighbours", "text_id"))["text_id"].alias("leader"))
@@ -273,18 +286,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select("doc_id", text.alias("text")).withColumn("text_id", F.md5("text"))
     with temporary_tables(docs.sparkSession):
-        common = common_shingles(texts.select("text"))
-        sampled = texts.select("text_id", "doc_id", "text").mapInArrow(
-            _sample(common), f"text_id string, doc_id {docs.schema['doc_id'].dataType.simpleString()}, bands array<long>, samples array<short>"
-        )
-        sampled = materialise(sampled, "samples")
-        distinct = materialise(sampled.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("samples").alias("samples")), "distinct-texts")
-        groups = _text_groups(texts.select("text_id", "text"), distinct, common)
-        own = distinct.select("text_id", "first_id").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+        documents = materialise(texts.select("doc_id", "text_id"), "documents")
+        shared = weighted_texts(texts)
+        sampled = materialise(shared.mapInArrow(_sample, "text_id string, bands array<long>, samples array<short>"), "samples")
+        groups = _text_groups(shared, sampled)
+        distinct = documents.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
+        own = distinct.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
         own = materialise(own, "text-groups")
         classes = own.groupBy("group").agg(F.min("first_id").alias("class_id"))
         named = own.join(classes, "group").select("text_id", "group", "class_id")
-        return materialise(sampled.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "text_id", "group", "class_id"), "document-groups", lasting=True)
+        return materialise(documents.join(named, "text_id").select("doc_id", "text_id", "group", "class_id"), "document-groups", lasting=True)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hirelens.llm.near_duplicates import SIMILARITY, common_shingles, components, duplicate_groups, keep_one_of_each, near_duplicates, similarity
+from hirelens.llm.near_duplicates import SIMILARITY, components, duplicate_groups, keep_one_of_each, near_duplicates, similarity, weighted_texts
 from hirelens.llm.weighted_sets import consistent_samples, sets_of
 
 SCHEMA = "doc_id long, text string"
@@ -30,8 +30,11 @@ def half(s):
 
 
 def sets(texts):
+    """Each text's phrases, weighted by TF-IDF."""
     s = sets_of(pa.array([(t or "").encode() for t in texts], pa.binary()))
-    return [(half(s)[a:b].tobytes(), s.counts[a:b].astype(np.float32).tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
+    _, at, docs = np.unique(s.elements, return_inverse=True, return_counts=True)
+    weights = (s.counts * (1 - np.log(docs[at]) / np.log(len(texts)) / 2)).astype(np.float32)
+    return [(half(s)[a:b].tobytes(), weights[a:b].tobytes()) for a, b in zip(s.bounds[:-1], s.bounds[1:])]
 
 
 def expected(docs):
@@ -99,7 +102,20 @@ def test_whole_table_groups_similar_texts(spark, sf0001):
 
 
 def test_common_phrases_do_not_depend_on_partitions(spark):
-    texts = [(f"this phrase stands in every text {i} and this is its own part {i * i}".encode(),) for i in range(40)]
-    docs = spark.createDataFrame(texts, "text binary")
-    (together, weights), (apart, same) = common_shingles(docs.coalesce(1)), common_shingles(docs.repartition(40))
-    assert len(together) and together.tolist() == apart.tolist() and weights.tolist() == same.tolist()
+    phrase = " ".join(f"common{i}" for i in range(30))
+    texts = [(str(i), f"{phrase} {i}".encode()) for i in range(40)]
+    docs = spark.createDataFrame(texts, "text_id string, text binary")
+    together, apart = ({r.text_id: np.frombuffer(r.logs, np.uint16).tolist() for r in weighted_texts(d).collect()} for d in (docs.coalesce(1), docs.repartition(40)))
+    assert len(together) == 40 and together == apart
+    assert all(sorted(logs) == [0] + [65_535] * 26 for logs in together.values())
+
+
+def test_phrases_of_few_documents_weigh_less_the_more_have_them(spark):
+    rng = random.Random(5)
+    docs = [(i, text(rng, 8)) for i in range(100, 480)]
+    for first, copies in ((0, 2), (10, 16)):  # each copy has one word of its own, and any two are equally alike
+        words = text(rng, 100).split()
+        docs += [(first + i, " ".join([*words[: 6 * i + 5], f"own{first + i}", *words[6 * i + 6 :]])) for i in range(copies)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got[0] == got[1] == 0
+    assert all(got[i] == i for i in range(10, 26))
