@@ -64,8 +64,16 @@ def read_inbox(spark: SparkSession, inbox: str, batch_bytes: int | None = None)
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:
-    """Drop re-delivered posting_ids (exactly equal rows) and add min_year."""
-    return feed.dropDuplicates([ROW_KEY]).withColumn("min_year", min_year("years_exp")).select(*STORE_COLUMNS)
+    """Drop re-delivered posting_ids (exactly equal rows) and add min_year.
+
+    All rows are shuffled by posting_id. Their texts travel as one JSON array,
+    which takes less room than a row of many short columns.
+    """
+    times, texts = [ROW_KEY, "posted_at", "arrived_at"], ["source_file", *FIELDS]
+    once = feed.select(*times, F.to_json(F.array(*texts)).alias("texts")).dropDuplicates([ROW_KEY])
+    parsed = once.select(*times, F.from_json("texts", "array<string>").alias("texts"))
+    rows = parsed.select(*times, *[F.col("texts")[i].alias(name) for i, name in enumerate(texts)])
+    return rows.withColumn("min_year", min_year("years_exp")).select(*STORE_COLUMNS)
 
 
 def ingest(

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from hirelens.schema import FEED_SCHEMA
+from hirelens.schema import FEED_SCHEMA, FIELDS
 from hirelens.streaming import feed
 
 T0 = dt.datetime(2026, 1, 5, 0, 0)
@@ -132,3 +132,13 @@ def test_ingest_stopped_inside_a_batch_loses_and_doubles_nothing(spark):
     write_batch(spark, f"{root}/inbox", [row(i, 0, 1, "Acme") for i in range(2500, 3500)])
     feed.ingest(spark, f"{root}/inbox", f"{root}/store", f"{root}/ingest").awaitTermination()
     assert sorted(r.posting_id for r in spark.read.parquet(f"{root}/store").collect()) == list(range(3500))
+
+
+def test_deduplicated_rows_keep_every_text_exactly(spark):
+    odd = ["", None, " a ", 'quo"te', "back\\slash\\n", "line\nbreak\r\t", "null", "[1, {}]", "\x00\x1f\u2028 \u00e9\U0001f600"]  # made up for the test
+    now = dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
+    rows = [(i, None if i % 2 else now, now, "file", *[odd[(i + k) % len(odd)] for k in range(8)]) for i in range(len(odd))]
+    names = ["posting_id", "posted_at", "arrived_at", "source_file", *FIELDS]
+    sent = spark.createDataFrame([dict(zip(names, row)) for row in rows + rows], FEED_SCHEMA)
+    got = feed.deduplicated(sent)
+    assert sorted(tuple(r) for r in got.select(*names).collect()) == rows
