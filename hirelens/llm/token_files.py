@@ -41,8 +41,8 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in a file
-WORDS_KEPT = 800_000  # encoded words that a Python process remembers at once
-CHUNK = 16 << 20  # bytes of text encoded together
+WORDS_KEPT = 400_000  # encoded words that a Python process remembers at once, about 100 MB
+CHUNK = 8 << 20  # bytes of text encoded together
 _ENDINGS = ".,;:!?*#$%&"  # marks that form a token group of their own after an ASCII letter
 _MARK = "\x01"  # a word of one id that stands between others
 
