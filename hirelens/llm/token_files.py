@@ -41,7 +41,8 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in a file
-WORDS_KEPT = 400_000  # encoded words that a Python process remembers at once, about 100 MB
+IDS = pa.large_list(pa.uint32())
+BYTES_KEPT = 64 << 20  # of encoded words that a Python process remembers at once, about a million words
 CHUNK = 8 << 20  # bytes of text encoded together
 _ENDINGS = ".,;:!?*#$%&"  # marks that form a token group of their own after an ASCII letter
 _MARK = "\x01"  # a word of one id that stands between others
@@ -94,6 +95,8 @@ class WordEncoder:
 
     The vocabulary never joins characters across white space, so the ids of a
     text are those of its words in order, and each distinct word is encoded once.
+    Words and their ids are kept in Arrow arrays, which take a tenth of the room
+    of Python objects.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -101,56 +104,62 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to other tasks
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._seen: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     @staticmethod
-    def _stem(word: str) -> str:
-        """The word without the marks that end it, if these form a token group of their own.
+    def _split(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The words without the marks that end them, if these form a token group of their own, and these marks.
 
         Other letters may end in a combining mark once the vocabulary has lower-cased
         them, which then belongs to the marks that follow.
         """
-        stem = word.rstrip(_ENDINGS)
-        return stem if stem and stem[-1].isascii() and stem[-1].isalpha() and "<|" not in word else word
-
-    def _ids_of(self, words: Sequence[str]) -> list[bytes]:
-        seen = self._seen
-        if len(seen) > WORDS_KEPT:
-            seen.clear()
-        new = [w for w in words if w not in seen]
-        stems = [self._stem(w) for w in new]
-        ends = [w[len(stem) :] for w, stem in zip(new, stems)]
-        parts = [p for p in {*stems, *ends} if p not in seen]
-        seen.update(zip(parts, self._encode_apart(parts)))
-        for word, stem, end in zip(new, stems, ends):
-            seen[word] = seen[stem] + seen[end]
-        return [seen[w] for w in words]
-
-    def _encode_apart(self, words: Sequence[str]) -> Iterator[bytes]:
-        """The ids of each word. Words go to the tokenizer in long lines, which spares half of the time."""
+        stems = pc.utf8_rtrim(words, characters=_ENDINGS)
+        apart = pc.and_(pc.match_substring_regex(stems, "[A-Za-z]$"), pc.invert(pc.match_substring(words, "<|")))
+        marks = pc.replace_substring_regex(words, f"(?s)^.*[^{_ENDINGS}]", "")
+        return pc.if_else(apart, stems, words), pc.if_else(apart, marks, "")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word."""
+        parts = pa.chunked_array(self._split(words)).combine_chunks().dictionary_encode()
+        if self._words.nbytes + self._ids.nbytes > BYTES_KEPT:
+            self._forget()
+        at = pc.fill_null(pc.index_in(parts.dictionary, self._words), -1).to_numpy().copy()
+        unseen = at < 0
+        if unseen.any():
+            at[unseen] = len(self._words) + np.arange(unseen.sum())
+            new = parts.dictionary.filter(pa.array(unseen))
+            self._ids = pa.concat_arrays([self._ids, self._encode_apart(new.to_pylist())])
+            self._words = pa.concat_arrays([self._words, new])
+        known = self._ids.take(pa.array(at))
+        both = parts.indices.to_numpy().reshape(2, -1).T.ravel()  # each word's stem, then its marks
+        sizes = pc.list_value_length(known).to_numpy()[both].reshape(-1, 2).sum(axis=1)
+        return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), known.take(pa.array(both)).flatten())
+
+    def _encode_apart(self, words: Sequence[str]) -> pa.Array:
+        """The list of ids of each word. Words go to the tokenizer in long lines, which spares half of the time."""
         mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         together = len(mark) == 1 and not any(_MARK in w for w in words)
         size = 1024 if together else 1
         lines = [f" {_MARK} ".join(words[i : i + size]) for i in range(0, len(words), size)]
+        ids, sizes = [], []
         for code in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-            ids = np.array(code.ids, "<u4")
-            cuts = np.flatnonzero(ids == mark[0]) if together else ids[:0]
-            data = ids.tobytes()
-            for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
-                yield data[4 * start : 4 * end]
+            line = np.array(code.ids, np.uint32)
+            between = line == mark[0] if together else np.zeros(len(line), bool)
+            ids.append(line[~between])
+            sizes.append(np.diff(np.flatnonzero(np.concatenate([[True], between, [True]]))) - 1)
+        return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate(sizes))])), pa.array(np.concatenate(ids)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text starts and ends in them."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         ends = words.offsets.to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
-        distinct = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter((len(x) // 4 for x in distinct), np.int64, len(distinct))
-        lists = pa.LargeListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(np.frombuffer(b"".join(distinct), "<u4"))
-        )
-        which = coded.indices.to_numpy()
-        before = np.concatenate([[0], np.cumsum(sizes[which])])
+        lists = self._ids_of(coded.dictionary.cast(pa.large_string()))
+        sizes = pc.list_value_length(lists).to_numpy()
+        before = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
         return lists.take(coded.indices).flatten().to_numpy(), before[ends - ends[0]]
 
 

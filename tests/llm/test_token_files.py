@@ -44,6 +44,19 @@ def test_words_equal_whole_texts(tokenizer):
         assert ids[a:b].tolist() == ids_of(tokenizer, text), repr(text)[:200]
 
 
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    texts = [pa.array([" ".join(f"word{i}" for i in range(start, start + 250_000))]) for start in (0, 250_000, 500_000)]
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    first, *_ = [encoder.encode(text) for text in texts]
+    asked = []
+    encode_apart = encoder._encode_apart
+    monkeypatch.setattr(encoder, "_encode_apart", lambda words: asked.extend(words) or encode_apart(words))
+    again = encoder.encode(texts[0])
+    assert not asked
+    assert all(np.array_equal(a, b) for a, b in zip(first, again))
+
+
 ROWS = [(5, "Five words, all in one."), (None, "no id"), (2, None), (2, "again"), (7, ""), (-1, "word " * 30_000), (9, "<|endoftext|>")]
 
 
